@@ -317,6 +317,13 @@ class Warehouse:
             self.fact_tip.where(in_calendar),
         )
 
+    def checkpointed(self) -> "Warehouse":
+        """The same tables, each computed once and written to the session's reliable
+        checkpoint folder, for jobs that scan every table several times."""
+        from marketlens.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(self.dim_business.sparkSession)
+        return Warehouse(**{n: df.checkpoint(eager=True) for n, df in self.tables().items()})
+
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
         """The loaded warehouse built lazily from the raw sources in ``source_dir``."""
