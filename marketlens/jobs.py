@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import constraints, load, quality, reports, taxonomy
+from marketlens.plans import activity, constraints, load, quality, reports, taxonomy
 from marketlens.plans import warehouse as wh
 from marketlens.sources.raw import RawSources
 
@@ -177,3 +177,77 @@ def duplicate_review_versions(spark: SparkSession, source_dir: str) -> DataFrame
 
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.city_spelling_variants(_raw(spark, source_dir).business)
+
+
+# ---------------------------------------------------------------- activity analyses
+
+def listed_vs_actual_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.listed_vs_actual_rating(_loaded(spark, source_dir))
+
+
+def reviewer_count_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.reviewer_count_reconcile(_loaded(spark, source_dir),
+                                             _raw(spark, source_dir).review)
+
+
+def elite_vs_nonelite_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.elite_vs_nonelite_gap(_loaded(spark, source_dir), _raw(spark, source_dir).elite)
+
+
+def elite_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.elite_cohorts(_loaded(spark, source_dir), _raw(spark, source_dir).elite)
+
+
+def category_rating_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.category_rating_by_state(_loaded(spark, source_dir))
+
+
+def reviews_rollup_state_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.reviews_rollup_state_city_year(_loaded(spark, source_dir))
+
+
+def geo_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.geo_grid_density(_loaded(spark, source_dir))
+
+
+def category_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.category_cooccurrence(_built(spark, source_dir))
+
+
+def review_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.review_length_by_stars(_raw(spark, source_dir).review)
+
+
+def business_yearly_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.business_yearly_ratings(_loaded(spark, source_dir))
+
+
+def rolling_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.rolling_review_counts(_loaded(spark, source_dir))
+
+
+def reviewer_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.reviewer_activity_span(_loaded(spark, source_dir))
+
+
+def reviewer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.reviewer_sessions(_loaded(spark, source_dir))
+
+
+def traveling_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.traveling_reviewers(_loaded(spark, source_dir))
+
+
+def checkin_hour_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.checkin_hour_weekday_profile(_built(spark, source_dir),
+                                                 _raw(spark, source_dir).checkin)
+
+
+def business_weekly_open_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.business_weekly_open_hours(_raw(spark, source_dir).business)
+
+
+def checkins_outside_opening_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return activity.checkins_outside_opening_hours(_built(spark, source_dir), raw.business,
+                                                   raw.checkin)
