@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import activity, constraints, load, quality, reports, taxonomy
+from marketlens.plans import activity, constraints, load, quality, reports, social, taxonomy
 from marketlens.plans import warehouse as wh
 from marketlens.sources.raw import RawSources
 
@@ -251,3 +251,22 @@ def checkins_outside_opening_hours(spark: SparkSession, source_dir: str) -> Data
     raw = _raw(spark, source_dir)
     return activity.checkins_outside_opening_hours(_built(spark, source_dir), raw.business,
                                                    raw.checkin)
+
+
+# ---------------------------------------------------------------- friendship graph
+
+def friend_degree(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.friend_degree(_raw(spark, source_dir).friend)
+
+
+def friend_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.friend_components(_raw(spark, source_dir).friend)
+
+
+def reviewer_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.reviewer_pagerank(_raw(spark, source_dir).friend)
+
+
+def friends_shared_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.friends_shared_businesses(_loaded(spark, source_dir),
+                                            _raw(spark, source_dir).friend)
