@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import activity, constraints, load, quality, reports, social, taxonomy
+from marketlens.plans import (
+    activity, approx, constraints, load, profiling, quality, reports, social, taxonomy,
+)
 from marketlens.plans import warehouse as wh
 from marketlens.sources.raw import RawSources
 
@@ -270,3 +272,32 @@ def reviewer_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 def friends_shared_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     return social.friends_shared_businesses(_loaded(spark, source_dir),
                                             _raw(spark, source_dir).friend)
+
+
+# ---------------------------------------------------------------- approximate and sampling
+
+def approx_distinct_reviewers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_reviewers_by_city(_loaded(spark, source_dir))
+
+
+def approx_review_length_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_review_length_quantiles_by_state(_built(spark, source_dir),
+                                                          _raw(spark, source_dir).review)
+
+
+def approx_top_businesses_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_businesses_by_month(_loaded(spark, source_dir))
+
+
+def stratified_review_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_review_sample(_loaded(spark, source_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+def profile_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.profile_json_schema(_raw(spark, source_dir).business)
+
+
+def flatten_attribute_dicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.flatten_attribute_dicts(_raw(spark, source_dir).business)
