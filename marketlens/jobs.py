@@ -16,7 +16,9 @@ from marketlens.plans import (
     activity, approx, constraints, load, profiling, quality, reports, social, taxonomy,
 )
 from marketlens.plans import warehouse as wh
+from marketlens.session import run_folder
 from marketlens.sources.raw import RawSources
+from marketlens.streaming import ingest, upsert
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawSources:
@@ -301,3 +303,43 @@ def profile_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flatten_attribute_dicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.flatten_attribute_dicts(_raw(spark, source_dir).business)
+
+
+# ---------------------------------------------------------------- streaming and merging
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = run_folder(spark, f"stream/{name}")
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_checkin_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "checkin_daily")
+    return ingest.stream_checkin_daily(spark, source_dir, _built(spark, source_dir).dim_business,
+                                       out, ck)
+
+
+def stream_hourly_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "hourly_checkins")
+    return ingest.stream_hourly_checkins(spark, source_dir,
+                                         _built(spark, source_dir).dim_business, out, ck)
+
+
+def stream_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "review_ingest")
+    b = _built(spark, source_dir)
+    return ingest.stream_review_ingest(spark, source_dir, b.dim_business, b.dim_user, out, ck)
+
+
+def stream_daily_city_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "daily_city_reviews")
+    b = _built(spark, source_dir)
+    places = activity.business_places(b, "city", "state")
+    ingest.stream_review_ingest(spark, source_dir, b.dim_business, b.dim_user, out, ck,
+                                city_output=f"{out}_by_city", places=places)
+    return ingest.daily_city_reviews(spark, f"{out}_by_city")
+
+
+def upsert_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _built(spark, source_dir)
+    return upsert.upsert_fact_review(spark, _raw(spark, source_dir).review, b.dim_business,
+                                     b.dim_user, run_folder(spark, "upsert_fact_review"))
