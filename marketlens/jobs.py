@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    activity, approx, constraints, load, profiling, quality, reports, social, taxonomy,
+    activity, approx, constraints, load, models, profiling, quality, reports, social, taxonomy,
 )
 from marketlens.plans import warehouse as wh
 from marketlens.session import run_folder
@@ -343,3 +343,31 @@ def upsert_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _built(spark, source_dir)
     return upsert.upsert_fact_review(spark, _raw(spark, source_dir).review, b.dim_business,
                                      b.dim_user, run_folder(spark, "upsert_fact_review"))
+
+
+# ---------------------------------------------------------------- models
+
+def predict_review_stars_from_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.predict_review_stars_from_text(_loaded(spark, source_dir),
+                                                 _raw(spark, source_dir).review)
+
+
+def predict_listed_stars_from_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.predict_listed_stars_from_services(_raw(spark, source_dir).business)
+
+
+def recommend_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.recommend_businesses(_loaded(spark, source_dir))
+
+
+def cluster_businesses_by_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.cluster_businesses_by_attributes(_built(spark, source_dir),
+                                                   _raw(spark, source_dir).business)
+
+
+def reviewer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.reviewer_segments(_loaded(spark, source_dir))
+
+
+def validate_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_raw_sources(_raw(spark, source_dir))

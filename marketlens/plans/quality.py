@@ -135,3 +135,109 @@ def city_spelling_variants(business: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("businesses"))
     return g.where(F.size("spellings") > 1).select(
         "state", "city_key", "spellings", F.col("businesses").cast("bigint"))
+
+
+_ID = r"^[A-Za-z0-9_-]{22}$"
+
+
+def _rules(source: str) -> list[tuple[str, str, Column]]:
+    """(column, issue, failing-row predicate) for each declared rule of a raw source."""
+    c = F.col
+
+    def bad_id(name: str) -> tuple[str, str, Column]:
+        return name, "bad_id_format", c(name).isNotNull() & ~c(name).rlike(_ID)
+
+    if source == "business":
+        return [
+            ("business_id", "null", c("business_id").isNull()), bad_id("business_id"),
+            ("name", "null_or_empty", c("name").isNull() | (F.trim(c("name")) == "")),
+            ("name", "outer_spaces", c("name") != F.trim(c("name"))),
+            ("address", "null_or_empty", c("address").isNull() | (c("address") == "")),
+            ("city", "not_trimmed_title_case", c("city") != F.initcap(F.trim(c("city")))),
+            ("state", "not_two_letters", c("state").isNull() | ~c("state").rlike("^[A-Z]{2}$")),
+            ("postal_code", "null_or_empty", c("postal_code").isNull() | (c("postal_code") == "")),
+            ("latitude", "missing_or_zero", c("latitude").isNull()
+             | ((c("latitude") == 0) & (c("longitude") == 0))),
+            ("stars", "not_half_step_1_to_5", c("stars").isNull()
+             | ~(c("stars").between(1, 5) & ((c("stars") * 2) % 1 == 0))),
+            ("categories", "null_or_empty", c("categories").isNull()
+             | (F.trim(c("categories")) == "")),
+            ("attributes", "null", c("attributes").isNull()),
+            ("attributes.RestaurantsPriceRange2", "not_tier_1_to_4",
+             c("attributes.RestaurantsPriceRange2").isNotNull()
+             & ~c("attributes.RestaurantsPriceRange2").isin("1", "2", "3", "4")),
+            ("hours", "null", c("hours").isNull()),
+        ]
+    if source == "checkin":
+        items = F.transform(F.split(c("date"), ","), lambda x: F.trim(x))
+        malformed = F.exists(items, lambda x: ~x.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"))
+        return [("business_id", "null", c("business_id").isNull()), bad_id("business_id"),
+                ("date", "null", c("date").isNull()),
+                ("date", "malformed_item", F.coalesce(malformed, F.lit(False)))]
+    if source == "tip":
+        return [("business_id", "null", c("business_id").isNull()),
+                ("user_id", "null", c("user_id").isNull()),
+                ("date", "unreadable", parse_day_text(c("date")).isNull()),
+                ("text", "null", c("text").isNull()),
+                ("compliment_count", "not_an_integer",
+                 F.trim(c("compliment_count")).try_cast("int").isNull())]
+    if source == "reviewer":
+        return [("user_id", "null", c("user_id").isNull()), bad_id("user_id"),
+                ("name", "null", c("name").isNull()),
+                ("review_count", "null_or_negative", c("review_count").isNull()
+                 | (c("review_count") < 0)),
+                ("member_since", "null", c("member_since").isNull()),
+                ("average_stars", "outside_0_to_5", c("average_stars").isNull()
+                 | ~c("average_stars").between(0, 5)),
+                ("fans", "null", c("fans").isNull())]
+    if source == "elite":
+        return [("user_id", "null", c("user_id").isNull()),
+                ("year", "null", c("year").isNull()),
+                ("year", "outside_calendar", c("year").isNotNull()
+                 & ~c("year").between(int(CALENDAR_START[:4]), int(CALENDAR_END[:4])))]
+    if source == "review":
+        return [("review_id", "null", c("review_id").isNull()), bad_id("review_id"),
+                ("business_id", "null", c("business_id").isNull()),
+                ("user_id", "null", c("user_id").isNull()),
+                ("stars", "not_whole_1_to_5", c("stars").isNull()
+                 | ~c("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)),
+                ("date", "null_or_outside_calendar", ~F.coalesce(
+                    c("date").between(F.lit(CALENDAR_START).cast("date"),
+                                      F.lit(CALENDAR_END).cast("date")), F.lit(False))),
+                ("text", "blank", c("text").isNull() | (F.trim(c("text")) == "")),
+                ("useful", "null", c("useful").isNull())]
+    if source == "friend":
+        return [("user_id", "null", c("user_id").isNull()),
+                ("friend_id", "null_or_none_text", c("friend_id").isNull()
+                 | (c("friend_id") == "None")),
+                ("friend_id", "self_link", c("friend_id") == c("user_id"))]
+    raise ValueError(source)
+
+
+def validate_raw_sources(raw: RawSources) -> DataFrame:
+    """Per source, column and issue, how many raw rows fail; one scan per source.
+
+    Repeated rows are counted too, as (source, '*', 'repeated_row') from a grouped count.
+    """
+    parts = []
+    for source in ["business", "checkin", "tip", "reviewer", "elite", "review", "friend"]:
+        df = raw.table(source)
+        rules = _rules(source)
+        counts = df.agg(F.count(F.lit(1)).alias("total"),
+                        *[F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{i}")
+                          for i, (_, _, p) in enumerate(rules)])
+        stack = F.explode(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.lit(issue).alias("issue"),
+                     F.col(f"r{i}").alias("rows")) for i, (col, issue, _) in enumerate(rules)]))
+        parts.append(counts.select(F.lit(source).alias("source"), F.col("total"),
+                                   stack.alias("x")).select(
+            "source", "x.column_name", "x.issue", F.col("x.rows").cast("bigint").alias("rows"),
+            F.col("total").cast("bigint").alias("source_rows")))
+        cols = [c for c in df.columns if c not in ("attributes", "hours")]
+        repeats = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+                   .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows")))
+        parts.append(repeats.select(F.lit(source).alias("source"), F.lit("*").alias("column_name"),
+                                    F.lit("repeated_row").alias("issue"),
+                                    F.col("rows").cast("bigint"),
+                                    F.lit(None).cast("bigint").alias("source_rows")))
+    return reduce(DataFrame.unionByName, parts)
