@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.topk import top_k_per_group
 from marketlens.plans.activity import business_places
-from marketlens.plans.warehouse import Warehouse, known
+from marketlens.plans.warehouse import WAREHOUSE_TABLES_SQL, Warehouse, known
 
 
 def approx_distinct_reviewers_by_city(wh: Warehouse, lg_k: int = 14) -> DataFrame:
@@ -88,3 +88,22 @@ def stratified_review_sample(wh: Warehouse, k: int = 1000, seed: int = 42) -> Da
         "draw", F.xxhash64(F.lit(seed), F.col("review_id")))
     ranked = top_k_per_group(rows, ["state"], [F.col("draw"), F.col("review_id")], k, "_n")
     return ranked.select("review_id", "state", "business_id", "user_id", "date_id", "stars")
+
+
+# ---------------------------------------------------------------- exact targets
+# DuckDB statements over the raw sources giving the exact values the estimates approximate.
+
+_LOADED_PLACES_SQL = WAREHOUSE_TABLES_SQL + """
+, rv AS (SELECT f.*, b.city, b.state FROM loaded_review f JOIN dim_business b USING (business_id))
+"""
+EXACT_DISTINCT_REVIEWERS_BY_CITY_SQL = _LOADED_PLACES_SQL + (
+    "SELECT city, state, count(DISTINCT user_id) AS n FROM rv GROUP BY ALL")
+REVIEW_LENGTHS_BY_STATE_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT b.state, length(r.text) AS len FROM review r JOIN dim_business b USING (business_id)
+WHERE r.text IS NOT NULL
+"""
+EXACT_MONTH_BUSINESS_COUNTS_SQL = _LOADED_PLACES_SQL + """
+SELECT CAST(date_id // 100 AS INTEGER) AS month, business_id, count(*) AS c FROM rv GROUP BY ALL
+"""
+LOADED_REVIEWS_PER_STATE_SQL = _LOADED_PLACES_SQL + (
+    "SELECT state, count(*) AS n FROM rv GROUP BY ALL")

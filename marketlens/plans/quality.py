@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import DAY_WITH_OPTIONAL_TIME, parse_day_text
-from marketlens.plans.warehouse import CALENDAR_END, CALENDAR_START
+from marketlens.plans.warehouse import CALENDAR_END, CALENDAR_START, WAREHOUSE_TABLES_SQL
 from marketlens.sources.raw import RawSources
 
 
@@ -241,3 +241,44 @@ def validate_raw_sources(raw: RawSources) -> DataFrame:
                                     F.col("rows").cast("bigint"),
                                     F.lit(None).cast("bigint").alias("source_rows")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw sources stating what the data-quality jobs return.
+
+QUARANTINE_BAD_REVIEWS_SQL = WAREHOUSE_TABLES_SQL + f"""
+SELECT review_id, business_id, user_id, stars, date,
+  CASE WHEN review_id IS NULL THEN 'null_review_id'
+       WHEN business_id IS NULL OR business_id NOT IN (SELECT business_id FROM dim_business) THEN 'unknown_business'
+       WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_user) THEN 'unknown_user'
+       WHEN date IS NULL OR date NOT BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}' THEN 'bad_date' END AS reason
+FROM review WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_BAD_TIPS_SQL = WAREHOUSE_TABLES_SQL + f"""
+SELECT business_id, user_id, date, text, compliment_count,
+  CASE WHEN business_id IS NULL OR business_id NOT IN (SELECT business_id FROM dim_business) THEN 'unknown_business'
+       WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_user) THEN 'unknown_user'
+       WHEN NOT coalesce(regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?')
+            AND TRY_STRPTIME(substr(date, 1, 10), '%Y-%m-%d') BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}', false)
+       THEN 'bad_date' END AS reason
+FROM tip WHERE reason IS NOT NULL
+"""
+
+ORPHAN_FACT_REPORT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, '{column}' AS column_name,
+           CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN
+                (SELECT {key} FROM {owner} WHERE {key} IS NOT NULL)) AS BIGINT) AS orphan_rows,
+           CAST(count(DISTINCT {column}) FILTER (WHERE {column} NOT IN
+                (SELECT {key} FROM {owner} WHERE {key} IS NOT NULL)) AS BIGINT) AS orphan_values,
+           CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_rows
+    FROM {source}"""
+    for source, column, owner, key in [
+        (s, c, o, "business_id" if o == "business" else "user_id") for s, c, o in REFERENCES])
+
+CITY_SPELLING_VARIANTS_SQL = """
+SELECT state, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key,
+       list_sort(list_distinct(list(city))) AS spellings, CAST(count(*) AS BIGINT) AS businesses
+FROM business WHERE city IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT city) > 1
+"""

@@ -477,3 +477,9 @@ DIM_USER_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_user"
 FACT_REVIEW_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM fact_review"
 FACT_CHECKIN_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM fact_checkin"
 FACT_TIP_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM fact_tip"
+# Id-free forms of the tables whose ids are hashes: kept listings with their own address
+# values, distinct address tuples, bridge pairs by category name, and category names.
+DIM_BUSINESS_ROWS_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_business"
+DIM_LOCATION_ROWS_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_location"
+BRIDGE_NAMES_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM bridge_business_category"
+DIM_CATEGORY_NAMES_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_category"

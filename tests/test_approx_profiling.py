@@ -5,13 +5,9 @@ import pytest
 
 from marketlens import jobs
 from marketlens.functions.attributes import DICT_ATTRIBUTES, flattened_column_name
-from marketlens.plans.warehouse import WAREHOUSE_TABLES_SQL
+from marketlens.plans import approx
 from tests.compare import duck
 
-RV = WAREHOUSE_TABLES_SQL + """
-, rv AS (SELECT f.*, b.city, b.state FROM loaded_review f JOIN dim_business b USING (business_id))
-"""
-
 
 @pytest.fixture(params=["sf001", "odd"])
 def source_dir(request):
@@ -23,8 +19,7 @@ def _key(*vals):
 
 
 def test_approx_distinct_reviewers_within_bound(spark, source_dir):
-    exact = duck(RV + "SELECT city, state, count(DISTINCT user_id) AS n FROM rv GROUP BY ALL",
-                 source_dir)
+    exact = duck(approx.EXACT_DISTINCT_REVIEWERS_BY_CITY_SQL, source_dir)
     want = {_key(r.city, r.state): r.n for r in exact.itertuples()}
     got = {_key(r.city, r.state): r.reviewers_est
            for r in jobs.approx_distinct_reviewers_by_city(spark, source_dir).collect()}
@@ -34,9 +29,7 @@ def test_approx_distinct_reviewers_within_bound(spark, source_dir):
 
 
 def test_length_quantiles_within_rank_error(spark, source_dir):
-    lengths = duck(WAREHOUSE_TABLES_SQL + """
-        SELECT b.state, length(r.text) AS len FROM review r JOIN dim_business b USING (business_id)
-        WHERE r.text IS NOT NULL""", source_dir)
+    lengths = duck(approx.REVIEW_LENGTHS_BY_STATE_SQL, source_dir)
     groups = {}
     for r in lengths.itertuples():
         groups.setdefault(_key(r.state), []).append(r.len)
@@ -52,8 +45,7 @@ def test_length_quantiles_within_rank_error(spark, source_dir):
 
 
 def test_top_businesses_by_month_exact(spark, source_dir):
-    counts = duck(RV + """SELECT CAST(date_id // 100 AS INTEGER) AS month, business_id, count(*) AS c
-                          FROM rv GROUP BY ALL""", source_dir)
+    counts = duck(approx.EXACT_MONTH_BUSINESS_COUNTS_SQL, source_dir)
     per_month = {}
     for r in counts.itertuples():
         per_month.setdefault(r.month, {})[r.business_id] = r.c
@@ -72,7 +64,7 @@ def test_top_businesses_by_month_exact(spark, source_dir):
 
 
 def test_stratified_sample(spark, source_dir):
-    sizes = duck(RV + "SELECT state, count(*) AS n FROM rv GROUP BY ALL", source_dir)
+    sizes = duck(approx.LOADED_REVIEWS_PER_STATE_SQL, source_dir)
     want = {_key(r.state): min(1000, r.n) for r in sizes.itertuples()}
     first = jobs.stratified_review_sample(spark, source_dir).collect()
     got = Counter(_key(r.state) for r in first)

@@ -50,23 +50,23 @@ def test_fact_tip(built, source_dir):
 def test_dim_business_without_ids(built, source_dir):
     geo = built.dim_business.join(built.dim_location, "location_id", "left")
     cols = ["business_id", "name", *wh.LOCATION_COLUMNS] + wh.BUSINESS_COLUMNS[3:]
-    assert_same(geo.select(cols), wh.WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_business",
+    assert_same(geo.select(cols), wh.DIM_BUSINESS_ROWS_SQL,
                 source_dir, columns=cols)
 
 
 def test_dim_location_without_ids(built, source_dir):
     cols = wh.LOCATION_COLUMNS
     assert_same(built.dim_location.select(cols),
-                wh.WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_location", source_dir, columns=cols)
+                wh.DIM_LOCATION_ROWS_SQL, source_dir, columns=cols)
     assert built.dim_location.select("location_id").distinct().count() == built.dim_location.count()
 
 
 def test_category_and_bridge(built, source_dir):
     named = built.bridge_business_category.join(built.dim_category, "category_id")
     assert_same(named.select("business_id", "category"),
-                wh.WAREHOUSE_TABLES_SQL + "SELECT * FROM bridge_business_category", source_dir)
+                wh.BRIDGE_NAMES_SQL, source_dir)
     assert_same(built.dim_category.select("category"),
-                wh.WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_category", source_dir)
+                wh.DIM_CATEGORY_NAMES_SQL, source_dir)
     assert built.bridge_business_category.join(
         built.dim_category, "category_id", "left_anti").count() == 0
 
