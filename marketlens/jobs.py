@@ -371,3 +371,7 @@ def reviewer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.validate_raw_sources(_raw(spark, source_dir))
+
+
+def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.nearby_competitors(_built(spark, source_dir))

@@ -17,6 +17,7 @@ from marketlens.functions.numeric import exact_mean
 from marketlens.functions.text import is_blank
 from marketlens.operators.topk import top_k_per_group
 from marketlens.plans.reports import restaurants, review_totals, with_place
+from marketlens.plans.taxonomy import family_case_sql
 from marketlens.plans.warehouse import (
     WAREHOUSE_TABLES_SQL, Warehouse, checkin_visits, kept_business_rows,
 )
@@ -562,6 +563,24 @@ SELECT stars, CAST(count(*) AS BIGINT) AS rows, avg(length(text)) AS avg_chars,
 FROM review WHERE stars IS NOT NULL GROUP BY stars
 """
 
+NEARBY_COMPETITORS_SQL = _W + """
+, fam AS (SELECT business_id, list(DISTINCT family) AS families FROM (
+            SELECT business_id, """ + family_case_sql("category", "detailed") + """ AS family
+            FROM bridge_business_category) WHERE family IS NOT NULL GROUP BY business_id),
+p AS (SELECT r.business_id, r.latitude AS lat, r.longitude AS lon, coalesce(f.families, []) AS families
+      FROM restaurants r LEFT JOIN fam f USING (business_id)
+      WHERE r.latitude IS NOT NULL AND r.longitude IS NOT NULL),
+d AS (SELECT a.business_id, b.business_id AS other, len(list_intersect(a.families, b.families)) > 0 AS same,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS km
+      FROM p a JOIN p b ON a.business_id <> b.business_id)
+SELECT p.business_id,
+       CAST(count(d.other) FILTER (WHERE d.km <= 1.0) AS BIGINT) AS within_1km,
+       CAST(count(d.other) FILTER (WHERE d.km <= 1.0 AND d.same) AS BIGINT) AS same_family_1km,
+       min(d.km) FILTER (WHERE d.km <= 5.0) AS nearest_km
+FROM p LEFT JOIN d USING (business_id) GROUP BY p.business_id
+"""
+
 GEO_GRID_DENSITY_SQL = _W + """
 , r AS (SELECT * FROM restaurants WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT CAST(floor(latitude * 10.0) AS INTEGER) AS lat_cell, CAST(floor(longitude * 10.0) AS INTEGER) AS lon_cell,
@@ -570,3 +589,42 @@ SELECT CAST(floor(latitude * 10.0) AS INTEGER) AS lat_cell, CAST(floor(longitude
        CAST(coalesce(sum((SELECT sum(checkins) FROM loaded_checkin f WHERE f.business_id = r.business_id)), 0) AS BIGINT) AS visits
 FROM r GROUP BY 1, 2
 """
+
+
+def nearby_competitors(wh: Warehouse, near_km: float = 1.0, search_km: float = 5.0) -> DataFrame:
+    """Restaurants within ``near_km`` of each restaurant, those sharing a cuisine family, and
+    the nearest one within ``search_km``.
+
+    A grid-bucketed distance join at ``near_km`` gives the counts and, when a neighbour lies
+    that close, the nearest distance; only restaurants with no neighbour within ``near_km``
+    are searched again on a ``search_km`` grid, so dense areas never expand to the wider
+    radius.
+    """
+    from marketlens.operators.spatial import pairs_within
+    from marketlens.plans.taxonomy import family_of
+
+    r = with_place(restaurants(wh).select("business_id", "location_id"), wh,
+                   "latitude", "longitude").where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    fams = (wh.bridge_business_category.join(wh.dim_category, "category_id")
+            .select("business_id", family_of(F.col("category"), "detailed").alias("family"))
+            .where(F.col("family").isNotNull())
+            .groupBy("business_id").agg(F.array_sort(F.collect_set("family")).alias("families")))
+    pts = (r.join(fams, "business_id", "left")
+           .select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"),
+                   F.col("longitude").alias("lon"),
+                   F.coalesce("families", F.array().cast("array<string>")).alias("families")))
+    near = pairs_within(pts, pts, near_km)
+    near_stats = near.groupBy("id").agg(
+        F.count(F.lit(1)).alias("within"),
+        F.count_if(F.arrays_overlap("families", "o_families")).alias("same_family"),
+        F.min("km").alias("nearest"))
+    lonely = pts.join(near_stats.select("id"), "id", "left_anti")
+    far = (pairs_within(lonely, pts.select("id", "lat", "lon"), search_km)
+           .groupBy("id").agg(F.min("km").alias("nearest_far")))
+    out = pts.select("id").join(near_stats, "id", "left").join(far, "id", "left")
+    return out.select(
+        F.col("id").alias("business_id"),
+        F.coalesce("within", F.lit(0)).cast("bigint").alias("within_1km"),
+        F.coalesce("same_family", F.lit(0)).cast("bigint").alias("same_family_1km"),
+        F.coalesce("nearest", "nearest_far").alias("nearest_km"))

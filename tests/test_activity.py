@@ -22,6 +22,7 @@ CASES = [
     ("category_cooccurrence", ac.CATEGORY_COOCCURRENCE_SQL),
     ("review_length_by_stars", ac.REVIEW_LENGTH_BY_STARS_SQL),
     ("geo_grid_density", ac.GEO_GRID_DENSITY_SQL),
+    ("nearby_competitors", ac.NEARBY_COMPETITORS_SQL),
 ]
 
 
