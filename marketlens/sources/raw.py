@@ -46,7 +46,10 @@ def read_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True)
     ``multi_line=False`` for single-line exports that should be read in parallel.
     """
     schema = RAW_SCHEMAS[name]
+    # An unquoted empty field is NULL; a quoted "" stays an empty string, which the cleaning
+    # rules treat differently from NULL. No real value is the NUL character.
     raw = (spark.read.option("header", True).option("multiLine", multi_line)
+           .option("emptyValue", "").option("nullValue", "\u0000")
            .option("escape", '"').option("enforceSchema", False)
            .schema(", ".join(f"`{f.name}` string" for f in schema.fields)).csv(path))
     return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
