@@ -40,12 +40,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
-def set_aside(fact: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
-    """Split a fact into loadable rows and rows with a missing or out-of-calendar date."""
+def with_load_status(fact: DataFrame, start: str, end: str) -> DataFrame:
+    """Mark each fact row ``loaded`` or not, with the reason a row is set aside."""
     lo, hi = calendar_keys(start, end)
-    ok = F.col("date_id").between(lo, hi)
-    reason = F.when(F.col("date_id").isNull(), "missing_date").otherwise("out_of_calendar")
-    return fact.where(ok), fact.where(~F.coalesce(ok, F.lit(False))).withColumn("reason", reason)
+    ok = F.coalesce(F.col("date_id").between(lo, hi), F.lit(False))
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(F.col("date_id").isNull(), "missing_date").otherwise("out_of_calendar"))
+    return fact.withColumn("set_aside_reason", reason).withColumn("loaded", ok)
 
 
 def default_store(spark: SparkSession, source_dir: str, purpose: str) -> str:
@@ -78,10 +79,18 @@ def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
     }
     loaded = {}
     for name, fact in facts.items():
-        store.write(f"{name}_all", conform(fact, name))
-        good, bad = set_aside(store.read_staged(f"{name}_all"), start, end)
-        store.write(f"set_aside_{name}", bad)
-        loaded[name] = write(name, good)
+        # One write per fact: rows outside the calendar land in the loaded=false partition
+        # with their reason, and the loaded=true partition is the published table.
+        marked = with_load_status(conform(fact, name), start, end)
+        total = store.write(f"{name}_with_status", marked, partition_by=["loaded"],
+                            counts={"ok": F.count_if("loaded")})
+        good = store.counts["ok"]
+        base = store.path(f"{name}_with_status")
+        store.register(name, f"{base}/loaded=true", good)
+        store.register(f"set_aside_{name}", f"{base}/loaded=false", total - good)
+        counts[name] = good
+        spec = SPECS_BY_NAME[name]
+        loaded[name] = conform(store.read_staged(name, spec.ddl), name)
     store.write("rejected_review", quarantine_bad_reviews(raw.review, dim_business, dim_user,
                                                           start, end))
     store.write("rejected_tip", quarantine_bad_tips(raw.tip, dim_business, dim_user, start, end))
@@ -101,8 +110,8 @@ def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
 def read_warehouse(spark: SparkSession, store_root: str) -> Warehouse:
     """The currently published warehouse tables."""
     store = TableStore(spark, store_root)
-    current = store.current()["tables"]
-    return Warehouse(**{n: spark.read.parquet(current[n]["path"]) for n in Warehouse.TABLES})
+    return Warehouse(**{n: conform(store.read(n, SPECS_BY_NAME[n].ddl), n)
+                        for n in Warehouse.TABLES})
 
 
 # Reports offered as named views after a refresh.

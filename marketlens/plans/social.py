@@ -58,18 +58,28 @@ def reviewer_pagerank(friend: DataFrame, damping: float = 0.85) -> DataFrame:
 def friends_shared_businesses(wh: Warehouse, friend: DataFrame) -> DataFrame:
     """Friend pairs who reviewed the same businesses: how many, and since when.
 
-    Reviews are first reduced to one row per (user, business) with the first review day;
-    pairs then meet those rows by exact (user, business) keys, never by business alone, so a
-    venue reviewed by a third of all users never forms one giant group.
+    Reviews are first reduced to one row per (user, business) with the first review day.
+    Each pair expands only the friend with fewer reviewed businesses and probes the other
+    friend's rows by exact (user, business) key, so the work per pair is the smaller of the
+    two sets: a very active account with many friends is never expanded once per friend,
+    and a venue reviewed by a third of all users never forms one group.
     """
     seen = wh.fact_review.groupBy("user_id", "business_id").agg(F.min("date_id").alias("first"))
-    pairs = friendships(friend).select("a", "b")
-    side_a = pairs.join(seen.select(F.col("user_id").alias("a"), "business_id",
-                                    F.col("first").alias("first_a")), "a")
-    both = side_a.join(seen.select(F.col("user_id").alias("b"), "business_id",
-                                   F.col("first").alias("first_b")), ["b", "business_id"])
+    sizes = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (friendships(friend).select("a", "b")
+             .join(sizes.select(F.col("user_id").alias("a"), F.col("n").alias("na")), "a")
+             .join(sizes.select(F.col("user_id").alias("b"), F.col("n").alias("nb")), "b"))
+    a_smaller = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
+    oriented = pairs.select(
+        "a", "b", F.when(a_smaller, F.col("a")).otherwise(F.col("b")).alias("small"),
+        F.when(a_smaller, F.col("b")).otherwise(F.col("a")).alias("large"))
+    expanded = oriented.join(seen.select(F.col("user_id").alias("small"), "business_id",
+                                         F.col("first").alias("first_small")), "small")
+    both = expanded.join(seen.select(F.col("user_id").alias("large"), "business_id",
+                                     F.col("first").alias("first_large")),
+                         ["large", "business_id"])
     g = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"),
-                                   F.min(F.least("first_a", "first_b")).alias("first"))
+                                   F.min(F.least("first_small", "first_large")).alias("first"))
     return g.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"),
                     F.col("shared").cast("bigint").alias("shared_businesses"),
                     key_to_date(F.col("first")).alias("first_shared_date"))

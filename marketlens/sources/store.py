@@ -33,23 +33,39 @@ class TableStore:
     def path(self, table: str, run_id: str | None = None) -> str:
         return os.path.join(self.root, table, run_id or self.run_id)
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              counts: dict | None = None) -> int:
         """Write ``df`` as this run's copy of ``table`` and return its row count.
 
-        The count is observed while writing, so the table is not computed twice.
+        The count, and any extra ``counts`` (name -> aggregate column), are observed while
+        writing, so the table is not computed twice; extra counts land in ``self.counts``.
         """
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [c.alias(n) for n, c in (counts or {}).items()]
+        writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        rows = int(obs.get["rows"])
+        got = obs.get
+        rows = int(got["rows"])
+        self.counts = {n: int(got[n] or 0) for n in (counts or {})}
         self.written[table] = {"path": self.path(table), "rows": rows}
         return rows
 
-    def read_staged(self, table: str) -> DataFrame:
-        """This run's copy of ``table``, readable before the run is published."""
-        return self.spark.read.parquet(self.written[table]["path"])
+    def register(self, table: str, path: str, rows: int) -> None:
+        """Publish an existing folder of this run (such as one partition) as ``table``."""
+        self.written[table] = {"path": path, "rows": rows}
+
+    def read_staged(self, table: str, schema: str | None = None) -> DataFrame:
+        """This run's copy of ``table``, readable before the run is published.
+
+        An empty partition has no folder; with ``schema`` it reads as an empty table.
+        """
+        entry = self.written[table]
+        if entry["rows"] == 0 and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(entry["path"])
 
     def publish(self) -> None:
         """Make this run's tables the current ones, by writing its manifest last."""
@@ -86,6 +102,9 @@ class TableStore:
         text = "\n".join(self.spark.read.text(manifests[-1]).toPandas()["value"])
         return json.loads(text)
 
-    def read(self, table: str) -> DataFrame:
-        """The current published copy of ``table``."""
-        return self.spark.read.parquet(self.current()["tables"][table]["path"])
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """The current published copy of ``table`` (empty with ``schema`` when it has no rows)."""
+        entry = self.current()["tables"][table]
+        if entry["rows"] == 0 and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(entry["path"])

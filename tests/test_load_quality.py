@@ -74,3 +74,32 @@ def test_duplicate_review_versions_against_pandas(spark, odd):
 
 def test_city_spelling_variants(spark, odd):
     assert_same(jobs.city_spelling_variants(spark, odd), quality.CITY_SPELLING_VARIANTS_SQL, odd)
+
+
+def test_set_aside_rows_carry_their_reason(spark, odd, scratch):
+    from marketlens.sources.store import TableStore
+    raw = RawSources.read(spark, odd)
+    root = os.path.join(scratch, "wh")
+    load.load_warehouse(spark, raw, root)
+    current = TableStore(spark, root).current()["tables"]
+    built = Warehouse.build(spark, raw)
+    bad = built.fact_review.where(~F.coalesce(F.col("date_id").between(20040101, 20251231),
+                                              F.lit(False)))
+    assert current["set_aside_fact_review"]["rows"] == bad.count() > 0
+    aside = spark.read.parquet(current["set_aside_fact_review"]["path"])
+    reasons = {r.set_aside_reason for r in aside.select("set_aside_reason").distinct().collect()}
+    assert reasons <= {"missing_date", "out_of_calendar"} and reasons
+
+
+def test_refresh_dashboard_writes_every_report(spark, odd, scratch):
+    from marketlens.plans import reports
+    raw = RawSources.read(spark, odd)
+    out = load.refresh_dashboard(spark, raw, os.path.join(scratch, "wh"),
+                                 os.path.join(scratch, "dash"))
+    counts = {r.report_name: r.row_count for r in out.collect()}
+    assert set(counts) == set(reports.DASHBOARD_REPORTS)
+    wh = Warehouse.build(spark, raw).loaded()
+    for name, build in reports.DASHBOARD_REPORTS.items():
+        assert counts[name] == build(wh).count(), name
+    assert spark.table("reviewer_profiles").count() == counts["reviewer_profiles"]
+    assert spark.table("monthly_seasonality").count() == 12
