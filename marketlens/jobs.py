@@ -10,6 +10,9 @@ then prunes every column and table the job does not need. ``load_warehouse`` and
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
@@ -25,8 +28,33 @@ def _raw(spark: SparkSession, source_dir: str) -> RawSources:
     return RawSources.read(spark, source_dir)
 
 
+# Warehouses built in this process, per (application, source folder, file fingerprint).
+_BUILT: dict[tuple, wh.Warehouse] = {}
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Names, sizes and modification times of the source files, so changed input rebuilds."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((str(st.getPath().getName()), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(folder)))
+
+
 def _built(spark: SparkSession, source_dir: str) -> wh.Warehouse:
-    return wh.Warehouse.build(spark, _raw(spark, source_dir))
+    """The nine tables built from the sources, shared by the jobs of one application.
+
+    Tables are persisted (memory, then disk) on first use, so a session running many jobs
+    over the same sources builds the warehouse once; a lost cached block is recomputed from
+    its lineage.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
+           _fingerprint(spark, source_dir))
+    if key not in _BUILT:
+        built = wh.Warehouse.build(spark, _raw(spark, source_dir))
+        _BUILT[key] = wh.Warehouse(**{n: df.persist(StorageLevel.MEMORY_AND_DISK)
+                                      for n, df in built.tables().items()})
+    return _BUILT[key]
 
 
 def _loaded(spark: SparkSession, source_dir: str) -> wh.Warehouse:

@@ -3,6 +3,15 @@
 import pytest
 
 from marketlens import jobs
+from marketlens.plans.warehouse import Warehouse
+from marketlens.sources.raw import RawSources
+
+
+@pytest.fixture(autouse=True)
+def lazy_warehouse(monkeypatch):
+    """Inspect whole plans from the raw files, not plans over a shared cached build."""
+    monkeypatch.setattr(jobs, "_built",
+                        lambda spark, d: Warehouse.build(spark, RawSources.read(spark, d)))
 
 LAZY_JOBS = [
     "build_dim_location", "build_dim_business", "build_dim_category",
