@@ -364,7 +364,7 @@ def checkins_outside_opening_hours(wh: Warehouse, business: DataFrame,
                     (F.col("outside") * 100.0 / F.col("visits")).alias("pct_outside"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the raw sources stating what each analysis returns, written review
 # by review.
 

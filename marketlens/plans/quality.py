@@ -243,7 +243,7 @@ def validate_raw_sources(raw: RawSources) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the raw sources stating what the data-quality jobs return.
 
 QUARANTINE_BAD_REVIEWS_SQL = WAREHOUSE_TABLES_SQL + f"""

@@ -85,7 +85,7 @@ def friends_shared_businesses(wh: Warehouse, friend: DataFrame) -> DataFrame:
                     key_to_date(F.col("first")).alias("first_shared_date"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the raw sources stating what the degree and shared-venue jobs
 # return.
 _LINKS = """

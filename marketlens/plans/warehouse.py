@@ -330,7 +330,7 @@ class Warehouse:
         return cls.build(spark, RawSources.read(spark, source_dir)).loaded()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 
 def _duck_dict_flag(text: str, key: str) -> str:
     from marketlens.functions.attributes import BOOL_DICT_PATTERN

@@ -64,10 +64,10 @@ def assert_same(spark_df, sql: str, source_dir: str, columns: list[str] | None =
     want_pdf = duck(sql, source_dir)
     columns = columns or list(got_pdf.columns)
     assert list(want_pdf.columns)[: len(columns)] == columns or set(columns) <= set(want_pdf.columns), (
-        f"oracle columns {list(want_pdf.columns)} vs {columns}")
+        f"SQL columns {list(want_pdf.columns)} vs {columns}")
     got = sorted(rows_of(got_pdf, columns), key=_key)
     want = sorted(rows_of(want_pdf, columns), key=_key)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs oracle {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs SQL {len(want)}"
     if not allow_empty:
         assert got, "both results are empty"
     for g, w in zip(got, want):

@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference(spark, request, folder, name, sql):
+def test_matches_sql(spark, request, folder, name, sql):
     source_dir = request.getfixturevalue(folder)
     empty_ok = name == "elite_vs_nonelite_gap" and folder == "odd"
     assert_same(getattr(jobs, name)(spark, source_dir), sql, source_dir, tol=1e-9,

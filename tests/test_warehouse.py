@@ -27,7 +27,7 @@ def test_dim_date(spark):
     assert (row.month_name, row.day_name, row.is_weekend) == ("January", "Saturday", 1)
 
 
-def test_dim_date_matches_reference(spark, sf001):
+def test_dim_date_matches_sql(spark, sf001):
     assert_same(wh.build_dim_date(spark), wh.DIM_DATE_SQL, sf001)
 
 
