@@ -506,10 +506,10 @@ _HOURS = _W + """
   WHERE hours IS NOT NULL),
 parsed AS (
   SELECT business_id, day, pos,
-         TRY_CAST(regexp_extract(txt, '^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$', 1) AS INTEGER) AS oh,
-         TRY_CAST(regexp_extract(txt, '^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$', 2) AS INTEGER) AS om,
-         TRY_CAST(regexp_extract(txt, '^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$', 3) AS INTEGER) AS ch,
-         TRY_CAST(regexp_extract(txt, '^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$', 4) AS INTEGER) AS cm
+         TRY_CAST(regexp_extract(txt, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 1) AS INTEGER) AS oh,
+         TRY_CAST(regexp_extract(txt, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 2) AS INTEGER) AS om,
+         TRY_CAST(regexp_extract(txt, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 3) AS INTEGER) AS ch,
+         TRY_CAST(regexp_extract(txt, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 4) AS INTEGER) AS cm
   FROM days),
 mins AS (
   SELECT business_id, day, pos, oh * 60 + om AS open_min,
@@ -559,7 +559,7 @@ GROUP BY a.category, b.category
 REVIEW_LENGTH_BY_STARS_SQL = """
 SELECT stars, CAST(count(*) AS BIGINT) AS rows, avg(length(text)) AS avg_chars,
        CAST(max(length(text)) AS INTEGER) AS max_chars,
-       100.0 * count(*) FILTER (WHERE text IS NULL OR trim(regexp_replace(text, '\s+', '', 'g')) = '') / count(*) AS blank_share
+       100.0 * count(*) FILTER (WHERE text IS NULL OR trim(regexp_replace(text, '[[:space:]]+', '', 'g')) = '') / count(*) AS blank_share
 FROM review WHERE stars IS NOT NULL GROUP BY stars
 """
 
