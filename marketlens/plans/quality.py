@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import DAY_WITH_OPTIONAL_TIME, parse_day_text
+from marketlens.functions.dates import parse_day_text
 from marketlens.plans.warehouse import CALENDAR_END, CALENDAR_START, WAREHOUSE_TABLES_SQL
 from marketlens.sources.raw import RawSources
 
