@@ -362,8 +362,8 @@ def stream_daily_city_reviews(spark: SparkSession, source_dir: str) -> DataFrame
     out, ck = _stream_folders(spark, "daily_city_reviews")
     b = _built(spark, source_dir)
     places = activity.business_places(b, "city", "state")
-    ingest.stream_review_ingest(spark, source_dir, b.dim_business, b.dim_user, out, ck,
-                                city_output=f"{out}_by_city", places=places)
+    ingest.stream_review_ingest_with_city_partials(
+        spark, source_dir, b.dim_business, b.dim_user, places, out, f"{out}_by_city", ck)
     return ingest.daily_city_reviews(spark, f"{out}_by_city")
 
 

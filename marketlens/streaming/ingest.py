@@ -10,7 +10,7 @@ so state holds every (business, day) or (business, hour) key seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_key, parse_timestamp_text
@@ -88,6 +88,20 @@ def stream_hourly_checkins(spark: SparkSession, source_dir: str, dim_business: D
         "business_id", "window_start", F.col("visits").cast("bigint"))
 
 
+FACT_COLUMNS = ["review_id", "business_id", "user_id", "date_id", "stars", "useful", "funny",
+                "cool"]
+
+
+def _fact_expressions() -> dict[str, Column]:
+    """The review fact's converted columns (date key, whole stars) over raw review rows."""
+    return {
+        "business_id": F.col("business_id"), "user_id": F.col("user_id"),
+        "date_id": date_key(F.col("date")),
+        "stars": F.round(F.col("stars")).cast("int"),
+        "useful": F.col("useful"), "funny": F.col("funny"), "cool": F.col("cool"),
+    }
+
+
 FACT_REVIEW_DDL = ("review_id string, business_id string, user_id string, date_id int, "
                    "stars int, useful bigint, funny bigint, cool bigint")
 
@@ -106,34 +120,66 @@ def _first_in_batch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
+def _arrival() -> Column:
+    return F.struct("_file_time", "_file", "_row")
+
+
 def stream_review_ingest(spark: SparkSession, source_dir: str, dim_business: DataFrame,
                          dim_user: DataFrame, output: str, checkpoint: str,
-                         city_output: str | None = None, places: DataFrame | None = None,
-                         ) -> DataFrame:
-    """Append each review id's first qualifying copy to the review fact, once.
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each review id's first qualifying copy in arrival order, as a stream.
+
+    The stream groups qualifying rows by review id and keeps the row with the smallest
+    arrival position (file, then row) in Spark's state store, so every batch costs only its
+    own rows and a later copy, however late, can never displace the first. Each batch emits
+    the ids it touched; the table's current row per id is the latest emitted one, which is
+    always the first copy.
+    """
+    rows = qualifying_reviews(read_stream(spark, source_dir, "review", max_files_per_trigger),
+                              dim_business, dim_user)
+    fact_cols = [c for c in FACT_COLUMNS if c != "review_id"]
+    first = (rows.select("review_id", _arrival().alias("_pos"),
+                         *[col.alias(name) for name, col in _fact_expressions().items()])
+             .groupBy("review_id")
+             .agg(F.min_by(F.struct(*fact_cols), F.col("_pos")).alias("first")))
+    sink = CommittedBatches(spark, output)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        sink.write(df.select("review_id", "first.*", F.lit(batch_id).alias("_batch")), batch_id)
+
+    _run(first.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    updates = sink.read(FACT_REVIEW_DDL + ", _batch bigint")
+    latest = updates.groupBy("review_id").agg(F.max_by(F.struct(*fact_cols), "_batch").alias("r"))
+    return latest.select("review_id", *[F.col(f"r.{c}").alias(c) for c in fact_cols])
+
+
+def stream_review_ingest_with_city_partials(
+    spark: SparkSession, source_dir: str, dim_business: DataFrame, dim_user: DataFrame,
+    places: DataFrame, output: str, city_output: str, checkpoint: str,
+) -> DataFrame:
+    """Ingest first copies batch by batch and append each batch's new reviews' daily
+    per-city partial counts.
 
     Each batch keeps its own first copy per id, then drops ids that earlier committed
-    batches hold, so later copies are ignored however late they arrive, and a replayed
-    batch recomputes exactly what it first wrote. With ``city_output`` the
-    same new rows also feed daily per-city partial counts.
+    batches hold, so the batch knows exactly which reviews are new; a replayed batch
+    recomputes exactly what it first wrote.
     """
     stream = read_stream(spark, source_dir, "review")
     fact = CommittedBatches(spark, output)
-    cities = CommittedBatches(spark, city_output) if city_output else None
+    cities = CommittedBatches(spark, city_output)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if fact.committed(batch_id) and (cities is None or cities.committed(batch_id)):
+        if fact.committed(batch_id) and cities.committed(batch_id):
             return
         first = _first_in_batch(qualifying_reviews(df, dim_business, dim_user))
         seen = fact.read(FACT_REVIEW_DDL, before=batch_id).select("review_id")
         new = review_fact_rows(first.join(seen, "review_id", "left_anti")).persist()
         fact.write(new, batch_id)
-        if cities is not None:
-            daily = (new.join(places, "business_id")
-                     .groupBy("city", "state", "date_id")
-                     .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"),
-                          F.count("stars").alias("star_n")))
-            cities.write(daily, batch_id)
+        daily = (new.join(places, "business_id")
+                 .groupBy("city", "state", "date_id")
+                 .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"),
+                      F.count("stars").alias("star_n")))
+        cities.write(daily, batch_id)
         new.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)

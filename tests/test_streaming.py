@@ -54,11 +54,14 @@ def _expected_copy(spark, d, wh, last: bool):
                   for r in pick[KEY].itertuples(index=False))
 
 
-def test_review_ingest_keeps_first_copy(spark, odd, scratch):
+def test_review_ingest_keeps_first_copy_across_restarts(spark, odd, scratch):
     wh = _dims(spark, odd)
-    got = ingest.stream_review_ingest(spark, odd, wh.dim_business, wh.dim_user,
-                                      os.path.join(scratch, "t"), os.path.join(scratch, "c"))
-    assert _rows(got, KEY) == _expected_copy(spark, odd, wh, last=False)
+    out, ck = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    want = _expected_copy(spark, odd, wh, last=False)
+    got = ingest.stream_review_ingest(spark, odd, wh.dim_business, wh.dim_user, out, ck)
+    assert _rows(got, KEY) == want
+    again = ingest.stream_review_ingest(spark, odd, wh.dim_business, wh.dim_user, out, ck)
+    assert _rows(again, KEY) == want
 
 
 def test_upsert_keeps_last_copy_and_is_idempotent(spark, odd, scratch):
@@ -76,9 +79,11 @@ def test_daily_city_reviews_match_ingested_rows(spark, odd, scratch):
     wh = _dims(spark, odd)
     places = activity.business_places(wh, "city", "state")
     out = os.path.join(scratch, "t")
-    fact = ingest.stream_review_ingest(spark, odd, wh.dim_business, wh.dim_user, out,
-                                       os.path.join(scratch, "c"), city_output=out + "_city",
-                                       places=places)
+    fact = ingest.stream_review_ingest_with_city_partials(
+        spark, odd, wh.dim_business, wh.dim_user, places, out, out + "_city",
+        os.path.join(scratch, "c"))
+    wh_first = _expected_copy(spark, odd, wh, last=False)
+    assert _rows(fact, KEY) == wh_first
     got = ingest.daily_city_reviews(spark, out + "_city")
     want = (fact.join(places, "business_id")
             .groupBy("city", "state", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
@@ -97,3 +102,23 @@ def test_replayed_batch_is_written_once(spark, scratch):
     sink.write(df, 1)
     assert sink.read("n bigint").count() == 10
     assert sink.read("n bigint", before=1).count() == 5
+
+
+def test_review_ingest_over_several_batches(spark, odd, scratch):
+    import time
+
+    import pyarrow.parquet as pq
+
+    wh = _dims(spark, odd)
+    table = pq.read_table(os.path.join(odd, "review.parquet"))
+    folder = os.path.join(scratch, "deliveries")
+    os.makedirs(folder)
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), os.path.join(folder, f"review-{i}.parquet"))
+        time.sleep(1.1)
+    got = ingest.stream_review_ingest(spark, folder, wh.dim_business, wh.dim_user,
+                                      os.path.join(scratch, "t"), os.path.join(scratch, "c"),
+                                      max_files_per_trigger=1)
+    assert len(CommittedBatches(spark, os.path.join(scratch, "t")).paths()) == 3
+    assert _rows(got, KEY) == _expected_copy(spark, odd, wh, last=False)
