@@ -34,10 +34,12 @@ def approx_review_length_quantiles_by_state(wh: Warehouse, review: DataFrame,
     With k = 4000 the normalized rank error stays well under 0.5 %; the estimates are
     lengths retained from the data.
     """
-    rows = known(review.where(F.col("text").isNotNull()), wh.dim_business, "business_id")
+    # Lengths are taken before the semi-join, so the join never carries review texts.
+    lengths = review.where(F.col("text").isNotNull()).select(
+        "business_id", F.char_length("text").cast("bigint").alias("len"))
+    rows = known(lengths, wh.dim_business, "business_id")
     per_business = rows.groupBy("business_id").agg(
-        F.kll_sketch_agg_bigint(F.char_length("text").cast("bigint"), k).alias("sketch"),
-        F.count(F.lit(1)).alias("rows"))
+        F.kll_sketch_agg_bigint("len", k).alias("sketch"), F.count(F.lit(1)).alias("rows"))
     j = per_business.join(business_places(wh, "state"), "business_id")
     g = j.groupBy("state").agg(F.kll_merge_agg_bigint("sketch", k).alias("sketch"),
                                F.sum("rows").alias("rows"))

@@ -106,10 +106,15 @@ def duplicate_review_versions(review: DataFrame) -> DataFrame:
 
     A column differs when its copies are not all equal, NULL differing from any value: its
     minimum and maximum differ, or a NULL sits beside a value. ``versions`` counts distinct
-    rows (NULLs equal), computed only for the repeated ids.
+    rows (NULLs equal). Both are computed only for the repeated ids.
     """
     others = [c for c in REVIEW_COLUMNS if c != "review_id"]
     base = review.where(F.col("review_id").isNotNull())
+    # Repeated ids are found from the id column alone, so long texts are shuffled only for
+    # the (few) repeated rows.
+    repeated = (base.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("review_id"))
+    base = base.join(repeated, "review_id", "left_semi")
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in others:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"),
@@ -118,7 +123,7 @@ def duplicate_review_versions(review: DataFrame) -> DataFrame:
     differs = {c: (F.col(f"lo_{c}") != F.col(f"hi_{c}"))
                | ((F.col(f"n_{c}") > 0) & (F.col(f"k_{c}") > 0)) for c in others}
     differing = F.array_compact(F.array(*[F.when(differs[c], F.lit(c)) for c in sorted(others)]))
-    versions = (base.join(g.select("review_id"), "review_id", "left_semi").distinct()
+    versions = (base.distinct()
                 .groupBy("review_id").agg(F.count(F.lit(1)).alias("versions")))
     return g.join(versions, "review_id").select(
         "review_id", F.col("rows").cast("bigint"), F.col("versions").cast("bigint"),
