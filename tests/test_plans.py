@@ -48,6 +48,8 @@ def test_no_cartesian_or_python(spark, sf001, name):
 
 
 def test_service_impact_reads_listings_once(spark, sf001):
+    # Cached builds from other tests would print their own scans inside the plan.
+    spark.catalog.clearCache()
     assert _plan(jobs.service_impact(spark, sf001)).count("FileScan") == 1
 
 
