@@ -28,8 +28,10 @@ def _raw(spark: SparkSession, source_dir: str) -> RawSources:
     return RawSources.read(spark, source_dir)
 
 
-# Warehouses built in this process, per (application, source folder, file fingerprint).
+# Warehouses built in this process, per (application, source folder, file fingerprint);
+# only the most recent few stay cached.
 _BUILT: dict[tuple, wh.Warehouse] = {}
+_KEEP_BUILT = 2
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
@@ -51,6 +53,10 @@ def _built(spark: SparkSession, source_dir: str) -> wh.Warehouse:
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
            _fingerprint(spark, source_dir))
     if key not in _BUILT:
+        while len(_BUILT) >= _KEEP_BUILT:
+            oldest = next(iter(_BUILT))
+            for df in _BUILT.pop(oldest).tables().values():
+                df.unpersist()
         built = wh.Warehouse.build(spark, _raw(spark, source_dir))
         _BUILT[key] = wh.Warehouse(**{n: df.persist(StorageLevel.MEMORY_AND_DISK)
                                       for n, df in built.tables().items()})
