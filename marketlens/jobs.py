@@ -409,3 +409,7 @@ def validate_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.nearby_competitors(_built(spark, source_dir))
+
+
+def business_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.business_engagement(_loaded(spark, source_dir))

@@ -364,6 +364,31 @@ def checkins_outside_opening_hours(wh: Warehouse, business: DataFrame,
                     (F.col("outside") * 100.0 / F.col("visits")).alias("pct_outside"))
 
 
+def business_engagement(wh: Warehouse) -> DataFrame:
+    """Per kept business: loaded reviews, mean stars, distinct reviewers, check-in visits,
+    and tip-days (business, user, day) with their compliments.
+
+    Each fact is reduced per business on its own and the results are left-joined to the
+    dimension, so no fact row meets another fact's rows.
+    """
+    rv = wh.fact_review.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("s"),
+        F.count("stars").alias("sn"), F.count_distinct("user_id").alias("reviewers"))
+    ck = wh.fact_checkin.groupBy("business_id").agg(F.sum("checkins").alias("visits"))
+    tp = wh.fact_tip.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("tip_days"), F.sum("compliments").alias("compliments"))
+    j = (wh.dim_business.select("business_id").join(rv, "business_id", "left")
+         .join(ck, "business_id", "left").join(tp, "business_id", "left"))
+    zero = F.lit(0)
+    return j.select(
+        "business_id", F.coalesce("reviews", zero).cast("bigint").alias("reviews"),
+        _mean("s", "sn").alias("avg_stars"),
+        F.coalesce("reviewers", zero).cast("bigint").alias("reviewers"),
+        F.coalesce("visits", zero).cast("bigint").alias("visits"),
+        F.coalesce("tip_days", zero).cast("bigint").alias("tip_days"),
+        F.coalesce("compliments", zero).cast("bigint").alias("compliments"))
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the raw sources stating what each analysis returns, written review
 # by review.
@@ -581,6 +606,17 @@ SELECT p.business_id,
 FROM p LEFT JOIN d USING (business_id) GROUP BY p.business_id
 """
 
+BUSINESS_ENGAGEMENT_SQL = _W + """
+SELECT b.business_id,
+       CAST((SELECT count(*) FROM loaded_review f WHERE f.business_id = b.business_id) AS BIGINT) AS reviews,
+       (SELECT avg(stars) FROM loaded_review f WHERE f.business_id = b.business_id) AS avg_stars,
+       CAST((SELECT count(DISTINCT user_id) FROM loaded_review f WHERE f.business_id = b.business_id) AS BIGINT) AS reviewers,
+       CAST(coalesce((SELECT sum(checkins) FROM loaded_checkin f WHERE f.business_id = b.business_id), 0) AS BIGINT) AS visits,
+       CAST((SELECT count(*) FROM loaded_tip f WHERE f.business_id = b.business_id) AS BIGINT) AS tip_days,
+       CAST(coalesce((SELECT sum(compliments) FROM loaded_tip f WHERE f.business_id = b.business_id), 0) AS BIGINT) AS compliments
+FROM dim_business b
+"""
+
 GEO_GRID_DENSITY_SQL = _W + """
 , r AS (SELECT * FROM restaurants WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT CAST(floor(latitude * 10.0) AS INTEGER) AS lat_cell, CAST(floor(longitude * 10.0) AS INTEGER) AS lon_cell,

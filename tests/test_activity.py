@@ -23,6 +23,7 @@ CASES = [
     ("review_length_by_stars", ac.REVIEW_LENGTH_BY_STARS_SQL),
     ("geo_grid_density", ac.GEO_GRID_DENSITY_SQL),
     ("nearby_competitors", ac.NEARBY_COMPETITORS_SQL),
+    ("business_engagement", ac.BUSINESS_ENGAGEMENT_SQL),
 ]
 
 

@@ -31,7 +31,7 @@ LAZY_JOBS = [
     "friend_degree", "friends_shared_businesses", "approx_distinct_reviewers_by_city",
     "approx_review_length_quantiles_by_state", "approx_top_businesses_by_month",
     "stratified_review_sample", "flatten_attribute_dicts", "validate_raw_sources",
-    "nearby_competitors",
+    "nearby_competitors", "business_engagement",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"]
