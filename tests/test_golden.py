@@ -146,3 +146,16 @@ def test_weekend_and_seasonality(golden):
     ranks = {r.month_name: (r.score, r.rank) for r in reports.best_opening_month(golden).collect()}
     assert ranks["January"] == (800.0, 1) and ranks["February"] == (400.0, 2)
     assert ranks["March"] == (0.0, 3) and len(ranks) == 12
+
+
+def test_report_options(golden):
+    per = _rows(reports.top_cities_by_visits(golden, restaurants_above=0, per_business=True),
+                "city", "latitude", "longitude")
+    assert per[0] == ("Mesa", 33.5, -111.5)
+    cuisine = _rows(reports.cuisine_performance(golden, per_business=True), "family",
+                    "restaurants", "visits_per_restaurant", "avg_stars")
+    assert ("Japanese / Sushi", 2, 3.0, 3.75) in cuisine
+    once = _rows(reports.top_cuisines_by_profile(golden, min_reviews=0, mapped_only=True,
+                                                 distinct_reviews=True, k=1),
+                 "profile", "family", "reviews")
+    assert ("1. ELITE", "Japanese / Sushi", 1) in once
