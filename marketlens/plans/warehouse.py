@@ -101,11 +101,27 @@ BUSINESS_COLUMNS = [
 ]
 
 
-def _business_fields(business: DataFrame) -> list[Column]:
+def _json_true(text: Column, key: str) -> Column:
+    """1 when ``text`` read as JSON holds ``True`` at ``key`` (Python literals never do)."""
+    return F.coalesce((F.get_json_object(text, f"$.{key}") == "True").cast("int"), F.lit(0))
+
+
+def _business_fields(business: DataFrame, raw_attributes: bool = False) -> list[Column]:
     a = F.col("attributes")
     categories = F.col("categories")
     vegetarian_category = (F.coalesce(categories.contains("Vegetarian"), F.lit(False))
                            | F.coalesce(categories.contains("Vegan"), F.lit(False)))
+    if raw_attributes:
+        fields = _business_fields(business)
+        replaced = {
+            "wifi": a["WiFi"].alias("wifi"), "alcohol": a["Alcohol"].alias("alcohol"),
+            "parking_garage": _json_true(a["BusinessParking"], "garage").alias("parking_garage"),
+            "parking_street": _json_true(a["BusinessParking"], "street").alias("parking_street"),
+            "vegetarian": F.greatest(_json_true(a["DietaryRestrictions"], "vegetarian"),
+                                     vegetarian_category.cast("int")).alias("vegetarian"),
+        }
+        names = ["business_id", "name", *LOCATION_COLUMNS] + _BUSINESS_ORDER[7:]
+        return [replaced.get(n, f) for n, f in zip(names, fields)]
     return [
         F.col("business_id"), F.col("name"), *location_values(business), categories,
         F.when(F.col("is_open") == 1, 1).otherwise(0).alias("is_open"),
@@ -127,25 +143,28 @@ def _business_fields(business: DataFrame) -> list[Column]:
     ]
 
 
-def kept_business_rows(business: DataFrame) -> DataFrame:
+def kept_business_rows(business: DataFrame, raw_attributes: bool = False) -> DataFrame:
     """The raw listing row kept for each business id, with its cleaned fields.
 
     Rows with a NULL id or a NULL or empty name are dropped. For a repeated id the row whose
     cleaned fields sort first (left to right, ascending, NULLs last) is kept; its raw
     ``attributes`` and ``hours`` come along for jobs that read the kept row.
+    ``raw_attributes=True`` reads attributes as the original loading jobs did: dictionary
+    text queried as JSON (so Python-literal dictionaries never set a flag) and wifi and
+    alcohol kept as raw text.
     """
     candidates = (business
                   .where(F.col("business_id").isNotNull() & F.col("name").isNotNull()
                          & (F.col("name") != ""))
-                  .select(*_business_fields(business), "attributes", "hours"))
+                  .select(*_business_fields(business, raw_attributes), "attributes", "hours"))
     kept = first_by_order(candidates, ["business_id"], _BUSINESS_ORDER,
                           payload=["attributes", "hours"])
     return kept.withColumn("location_id", location_id(kept))
 
 
-def build_dim_business(business: DataFrame) -> DataFrame:
+def build_dim_business(business: DataFrame, raw_attributes: bool = False) -> DataFrame:
     """One cleaned row per listing id, with its location id and lifted service flags."""
-    return kept_business_rows(business).select(*BUSINESS_COLUMNS)
+    return kept_business_rows(business, raw_attributes).select(*BUSINESS_COLUMNS)
 
 
 def category_id(c: Column) -> Column:
@@ -286,9 +305,9 @@ class Warehouse:
 
     @classmethod
     def build(cls, spark: SparkSession, raw: RawSources, start: str = CALENDAR_START,
-              end: str = CALENDAR_END) -> "Warehouse":
+              end: str = CALENDAR_END, raw_attributes: bool = False) -> "Warehouse":
         """All nine tables as builders define them, fact rows with bad dates included."""
-        dim_business = build_dim_business(raw.business)
+        dim_business = build_dim_business(raw.business, raw_attributes)
         dim_user = build_dim_user(raw.reviewer, raw.elite)
         return cls(
             dim_date=build_dim_date(spark, start, end),

@@ -21,8 +21,7 @@ def _business(bid, name, address, city, state, postal, lat, lon, stars, is_open,
             attributes, hours)
 
 
-@pytest.fixture(scope="module")
-def golden(spark):
+def _golden_raw(spark):
     business = [
         _business("b1", "Koi", "1 Elm", "Mesa", "AZ", "85201", 33.0, -111.0, 4.5, 1,
                   "Restaurants, Japanese, Sushi Bars",
@@ -75,7 +74,12 @@ def golden(spark):
         "review": spark.createDataFrame(reviews, RAW_SCHEMAS["review"]),
         "friend": spark.createDataFrame([], RAW_SCHEMAS["friend"]),
     })
-    return Warehouse.build(spark, raw).loaded()
+    return raw
+
+
+@pytest.fixture(scope="module")
+def golden(spark):
+    return Warehouse.build(spark, _golden_raw(spark)).loaded()
 
 
 def _rows(df, *cols):
@@ -159,3 +163,12 @@ def test_report_options(golden):
                                                  distinct_reviews=True, k=1),
                  "profile", "family", "reviews")
     assert ("1. ELITE", "Japanese / Sushi", 1) in once
+
+
+def test_raw_attribute_reading(spark):
+    raw_wh = Warehouse.build(spark, _golden_raw(spark), raw_attributes=True).loaded()
+    b = {r.business_id: r for r in raw_wh.dim_business.collect()}
+    assert b["b1"].parking_garage == 0 and b["b1"].wifi == "u'free'"
+    wifi = _rows(reports.service_impact(raw_wh).where("service = 'wifi'"), "available",
+                 "avg_stars")
+    assert wifi == [("no", 4.0), ("yes", 3.75)]
