@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     activity, approx, constraints, load, models, profiling, quality, reports, social, taxonomy,
+    textdup,
 )
 from marketlens.plans import warehouse as wh
 from marketlens.session import run_folder
@@ -413,3 +414,7 @@ def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def business_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.business_engagement(_loaded(spark, source_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return textdup.near_duplicate_groups(_raw(spark, source_dir).review)

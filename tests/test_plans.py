@@ -33,6 +33,8 @@ LAZY_JOBS = [
     "stratified_review_sample", "flatten_attribute_dicts", "validate_raw_sources",
     "nearby_competitors", "business_engagement",
 ]
+# near_duplicate_groups checkpoints its signatures while the plan is built, so it is
+# checked on its result in test_textdup instead.
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"]
 
