@@ -52,7 +52,7 @@ def with_results(df: DataFrame, column: str, fields: str,
     names = {f.name.lower() for f in new.fields} | ({using.lower()} if using else set())
     kept = [f for f in df.schema.fields if f.name.lower() not in names]
     source = df.select(*[df[f.name] for f in kept], df[column].alias("__text"),
-                       *[df[using].alias("__using")] * bool(using))
+                       *([df[using].alias("__using")] if using else []))
     schema = StructType(kept + new.fields)
     n_kept = len(kept)
 
