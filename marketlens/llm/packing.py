@@ -86,6 +86,30 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     return source.mapInArrow(run, ", ".join(fields))
 
 
+def best_fit_plan(rest: list[tuple[int, int]], capacity: int) -> list[tuple[list[int], int]]:
+    """Best fit for (length, number) in descending order, over groups of sequences with equal
+    contents; returns the lengths in each sequence of a group and the group's size."""
+    open_: dict[int, list[tuple[list[int], int]]] = {}  # free room -> sequences with that room
+    for length, n in rest:
+        while n:
+            room = min((r for r in open_ if r >= length), default=None)
+            if room is None:
+                fit = min(capacity // length, n)
+                lengths, m = [length] * fit, n // fit
+                room = capacity
+            else:
+                lengths, have = open_[room].pop()
+                if not open_[room]:
+                    del open_[room]
+                fit, m = 1, min(n, have)
+                if have > m:
+                    open_.setdefault(room, []).append((lengths, have - m))
+                lengths = [*lengths, length]
+            n -= fit * m
+            open_.setdefault(room - fit * length, []).append((lengths, m))
+    return [x for group in open_.values() for x in group]
+
+
 def exact_complement_plan(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Sequences to form, as (lengths in one sequence, number of such sequences).
 
@@ -139,25 +163,10 @@ def exact_complement_plan(counts: dict[int, int], capacity: int) -> list[tuple[l
                 left[x] -= n
             plan.append((lengths, n))
 
-    open_: dict[int, list[tuple[list[int], int]]] = {}  # free room -> sequences with that room
-    for length, n in rest:
-        while n:
-            room = min((r for r in open_ if r >= length), default=None)
-            if room is None:
-                fit = min(capacity // length, n)
-                lengths, m = [length] * fit, n // fit
-                room = capacity + 0
-            else:
-                lengths, have = open_[room].pop()
-                if not open_[room]:
-                    del open_[room]
-                fit, m = 1, min(n, have)
-                if have > m:
-                    open_.setdefault(room, []).append((lengths, have - m))
-                lengths = [*lengths, length]
-            n -= fit * m
-            open_.setdefault(room - fit * length, []).append((lengths, m))
-    return plan + [x for group in open_.values() for x in group]
+    plan += best_fit_plan(rest, capacity)
+    # With few pieces the exact sets can use up what other lengths need.
+    plain = best_fit_plan(sorted(counts.items(), reverse=True), capacity)
+    return min(plan, plain, key=lambda p: sum(n for _, n in p))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:

@@ -72,7 +72,7 @@ def frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(counts, _slot(shingles(text or "", size)), 1)
+                counts[_slot(shingles(text or "", size))] += 1  # once per text and slot
         slots = np.flatnonzero(counts > 4 * counts.mean() + 8)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
@@ -107,8 +107,8 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, frequent) -> DataFram
 
 
 def sharing_groups(sets: DataFrame) -> DataFrame:
-    """(g, id, n): groups of documents that share one of their first shingles. Groups with equal
-    members are reported once."""
+    """(g, id, n, w): groups of documents that share first shingles, and how many. Groups with
+    equal members are one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[b.column(i).to_numpy() for i in range(3)] for b in batches]
         if not parts:
@@ -120,15 +120,16 @@ def sharing_groups(sets: DataFrame) -> DataFrame:
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
         members = np.add.reduceat(mixed ^ (mixed >> np.uint64(30)), starts).view(np.int64)
         shared = np.flatnonzero(sizes > 1)
-        shared = shared[np.unique(members[shared], return_index=True)[1]]
-        keep = np.zeros(len(starts), bool)
-        keep[shared] = True
-        rows = np.repeat(keep, sizes)
+        _, at, counts = np.unique(members[shared], return_index=True, return_counts=True)
+        weights = np.zeros(len(starts), np.int64)
+        weights[shared[at]] = counts
+        weights = np.repeat(weights, sizes)
+        rows = weights > 0
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(members, sizes)[rows]), pa.array(ids[rows]),
-                                          pa.array(n[rows])], ["g", "id", "n"])
+                                          pa.array(n[rows]), pa.array(weights[rows])], ["g", "id", "n", "w"])
 
     tokens = sets.select(F.explode("first").alias("token"), "id", "n").repartition("token").sortWithinPartitions("token")
-    return tokens.mapInArrow(run, "g long, id long, n int").distinct()
+    return tokens.mapInArrow(run, "g long, id long, n int, w long").groupBy("g", "id", "n").agg(F.sum("w").alias("w"))
 
 
 def trie_overlaps(query: set[int], sets: list[list[int]], needed: list[int]) -> list[int]:
@@ -217,23 +218,30 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id")).checkpoint()
     groups = sharing_groups(sets.join(classes.select("id"), "id", "left_semi")).checkpoint()
 
-    # First each document with the first one of its group that has about its size.
+    # First each document with one other of about its size: of the first ones of its groups, the
+    # one with which it shares most.
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent)))
     heads = groups.groupBy("g", band.alias("band")).agg(F.min("id").alias("a"))
-    first = groups.withColumn("band", band).join(heads, ["g", "band"]).where("a < id").select(
-        "a", F.col("id").alias("b")).distinct().checkpoint()
+    votes = (groups.withColumn("band", band).join(heads, ["g", "band"]).where("a < id")
+             .groupBy("a", F.col("id").alias("b")).agg(F.sum("w").alias("w")))
+    first = votes.groupBy("b").agg(F.min(F.struct(-F.col("w"), "a")).alias("best")).select("best.a", "b").checkpoint()
     links = linked(docs, first, size, percent, frequent).checkpoint()
     found = connected_components(undirected_adjacency(links))
 
-    # Then whatever shares a first shingle, could be similar by size, and is not yet connected.
+    # Then whatever is not yet connected and shares enough first shingles. All common shingles up
+    # to the end of the shorter beginning are shared there, so the overlap is at most the number
+    # shared plus what follows that beginning.
     placed = groups.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "g", "id", "n", F.coalesce("component", "id").alias("c"))
+        "g", "id", "n", "w", F.coalesce("component", "id").alias("c"))
     open_ = placed.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("g")
     placed = placed.join(open_, "g", "left_semi").checkpoint()
     x, y = placed.alias("x"), placed.alias("y")
+    n, m = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    needed = F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * m / 100) + 1
     rest = (x.join(y, (F.col("x.g") == F.col("y.g")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.c") != F.col("y.c"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+                   & (100 * n >= percent * m))
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .agg(F.sum("x.w").alias("w"), F.first(needed).alias("needed")).where("w >= needed").select("a", "b")
             .join(first, ["a", "b"], "left_anti").checkpoint())
     more = linked(docs, rest, size, percent, frequent).checkpoint()
     if not more.isEmpty():
