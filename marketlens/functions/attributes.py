@@ -24,10 +24,10 @@ DICT_ATTRIBUTES = {
                         "video"]),
 }
 
-_KEY = r"""(?:'[^'\\]*'|"[^"\\]*")"""
-_BOOL_VALUE = r"(?:True|False|None|true|false|null)"
-_PAIR = rf"\s*{_KEY}\s*:\s*{_BOOL_VALUE}\s*"
-# A whole dictionary literal whose values are booleans or None (Python or JSON spelling).
+_KEY = r"""u?(?:'[^'\\]*'|"[^"\\]*")"""
+_VALUE = rf"(?:True|False|None|true|false|null|-?[0-9]+(?:\.[0-9]+)?|{_KEY})"
+_PAIR = rf"\s*{_KEY}\s*:\s*{_VALUE}\s*"
+# A whole dictionary literal of booleans, None, numbers and texts (Python or JSON spelling).
 BOOL_DICT_PATTERN = rf"^\s*\{{(?:{_PAIR}(?:,{_PAIR})*,?)?\s*\}}\s*$"
 
 
@@ -46,7 +46,7 @@ def dict_value(text: Column, key: str) -> Column:
     """Boolean value of ``key`` inside a dictionary literal.
 
     True for ``True``/``true``, false for ``False``/``false``. NULL when the key is absent or
-    None, or when the text is NULL, ``None``, ``{}`` or not a dictionary of booleans. When a
+    None or no boolean, or when the text is NULL, ``None``, ``{}`` or not a flat dictionary. When a
     key is repeated, the last occurrence wins, as it does for a Python literal.
     """
     escaped = key.replace("-", r"\-")

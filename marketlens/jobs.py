@@ -10,8 +10,6 @@ then prunes every column and table the job does not need. ``load_warehouse`` and
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,12 +34,16 @@ _KEEP_BUILT = 2
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
-    """Names, sizes and modification times of the source files, so changed input rebuilds."""
+    """The folder's full address, and names, sizes and modification times of all files below it,
+    so changed input rebuilds."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(source_dir)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return tuple(sorted((str(st.getPath().getName()), st.getLen(), st.getModificationTime())
-                        for st in fs.listStatus(folder)))
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return fs.makeQualified(folder).toString(), *sorted(found)
 
 
 def _built(spark: SparkSession, source_dir: str) -> wh.Warehouse:
@@ -51,8 +53,7 @@ def _built(spark: SparkSession, source_dir: str) -> wh.Warehouse:
     over the same sources builds the warehouse once; a lost cached block is recomputed from
     its lineage.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
-           _fingerprint(spark, source_dir))
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, source_dir))
     if key not in _BUILT:
         while len(_BUILT) >= _KEEP_BUILT:
             oldest = next(iter(_BUILT))
@@ -70,10 +71,6 @@ def _loaded(spark: SparkSession, source_dir: str) -> wh.Warehouse:
 
 # ---------------------------------------------------------------- warehouse tables
 
-def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.build_dim_date(spark)
-
-
 def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return _built(spark, source_dir).dim_location
 

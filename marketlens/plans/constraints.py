@@ -51,11 +51,12 @@ def check_constraints(wh: Warehouse, lengths: bool = True) -> DataFrame:
             counted += [(f"length:{c}", F.count_if(F.char_length(F.col(c)) > n))
                         for c, n in spec.lengths.items()]
         if counted:
-            one_pass = df.agg(*[e.alias(f"c{i}") for i, (_, e) in enumerate(counted)])
-            for i, (label, _) in enumerate(counted):
-                rule, column = label.split(":")
-                parts.append(_row(spec.name, rule, column,
-                                  one_pass.select(F.col(f"c{i}").alias("v"))))
+            # One row of counts becomes one row per rule, so the table is scanned once.
+            one_pass = df.agg(F.array(*[
+                F.struct(F.lit(label.split(":")[0]).alias("rule"),
+                         F.lit(label.split(":")[1]).alias("column_name"),
+                         count.cast("bigint").alias("violations")) for label, count in counted]).alias("counts"))
+            parts.append(one_pass.select(F.lit(spec.name).alias("table_name"), F.inline("counts")))
         for column in spec.unique:
             parts.append(_row(spec.name, "unique", column, _unique_violations(df, column)))
         for column, (owner, owner_col) in spec.foreign_keys.items():

@@ -88,8 +88,9 @@ def build_dim_location(business: DataFrame) -> DataFrame:
     return tuples.select(location_id(tuples).alias("location_id"), *LOCATION_COLUMNS)
 
 
+# As the output's columns stand, with the address in place of its id.
 _BUSINESS_ORDER = [
-    "name", *LOCATION_COLUMNS, "categories", "is_open", "listed_stars", "listed_reviews",
+    *LOCATION_COLUMNS, "name", "categories", "is_open", "listed_stars", "listed_reviews",
     "price_tier", "wifi", "alcohol", "parking_garage", "parking_street", "accepts_cards",
     "outdoor_seating", "vegetarian", "kid_friendly", "delivery", "takeout", "wheelchair",
 ]

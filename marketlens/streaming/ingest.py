@@ -21,14 +21,14 @@ from marketlens.streaming.sink import CommittedBatches
 
 def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw source ``<source_dir>/<name>.parquet`` (or folder of such files) as a stream,
-    with each row's file and position within it."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The raw source ``<source_dir>/<name>.parquet``, one file or a folder of part files, as a
+    stream, with each row's file and position within it."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(source_dir)
+    # As a pattern, the path may name a single file as well as a folder.
+    df = reader.parquet(f"{source_dir}/{name}.parque[t]")
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_modification_time").alias("_file_time"),
                      F.col("_metadata.row_index").alias("_row"))
 
 
@@ -116,12 +116,12 @@ def qualifying_reviews(rows: DataFrame, dim_business: DataFrame, dim_user: DataF
 
 def _first_in_batch(rows: DataFrame) -> DataFrame:
     """The first row of each review id within one micro-batch, by file then row position."""
-    w = Window.partitionBy("review_id").orderBy("_file_time", "_file", "_row")
+    w = Window.partitionBy("review_id").orderBy("_file", "_row")
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def _arrival() -> Column:
-    return F.struct("_file_time", "_file", "_row")
+    return F.struct("_file", "_row")
 
 
 def stream_review_ingest(spark: SparkSession, source_dir: str, dim_business: DataFrame,

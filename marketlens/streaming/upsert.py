@@ -15,8 +15,8 @@ def last_per_review(rows: DataFrame) -> DataFrame:
 
     ``max_by`` over the arrival position is an aggregate, so repeated ids collapse map-side.
     """
-    order = F.struct("_file_time", "_file", "_row")
-    cols = [c for c in rows.columns if c not in ("review_id", "_file_time", "_file", "_row")]
+    order = F.struct("_file", "_row")
+    cols = [c for c in rows.columns if c not in ("review_id", "_file", "_row")]
     g = rows.groupBy("review_id").agg(F.max_by(F.struct(*cols), order).alias("last"))
     return g.select("review_id", *[F.col(f"last.{c}").alias(c) for c in cols])
 
@@ -24,7 +24,6 @@ def last_per_review(rows: DataFrame) -> DataFrame:
 def with_arrival(review: DataFrame) -> DataFrame:
     """Raw review rows with their file and position, the arrival order of a delivery."""
     return review.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.file_modification_time").alias("_file_time"),
                          F.col("_metadata.row_index").alias("_row"))
 
 

@@ -111,13 +111,13 @@ def test_review_ingest_over_several_batches(spark, odd, scratch):
 
     wh = _dims(spark, odd)
     table = pq.read_table(os.path.join(odd, "review.parquet"))
-    folder = os.path.join(scratch, "deliveries")
+    folder = os.path.join(scratch, "deliveries", "review.parquet")
     os.makedirs(folder)
     third = table.num_rows // 3 + 1
     for i in range(3):
-        pq.write_table(table.slice(i * third, third), os.path.join(folder, f"review-{i}.parquet"))
+        pq.write_table(table.slice(i * third, third), os.path.join(folder, f"part-{i}.parquet"))
         time.sleep(1.1)
-    got = ingest.stream_review_ingest(spark, folder, wh.dim_business, wh.dim_user,
+    got = ingest.stream_review_ingest(spark, os.path.dirname(folder), wh.dim_business, wh.dim_user,
                                       os.path.join(scratch, "t"), os.path.join(scratch, "c"),
                                       max_files_per_trigger=1)
     assert len(CommittedBatches(spark, os.path.join(scratch, "t")).paths()) == 3
