@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import SLICE_ROWS, split_by_partner, with_results
+from marketlens.llm.rows import SLICE_ROWS, release_shuffles, split_by_partner, with_results
 from marketlens.session import ensure_checkpoint_dir
 
 LENGTH, GRAM, SHALLOW = 100, 32, 32
@@ -191,6 +191,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     found = (docs.select("id", "text").mapInArrow(find_anchors, "part long, packed binary").repartition("part")
              .mapInArrow(match_anchors, "id long, start long, end long, gram long").checkpoint())
+    release_shuffles(spark)
     settled = found.where("gram is null").select("id", "start", "end")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +228,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         gram = None
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "gram", "piece"))):
-                if row[2] != gram and len(waiting) > 20_000:  # groups with one anchor stay together
+                if row[2] != gram and len(waiting) > 8_000:  # groups with one anchor stay together
                     yield flush()
                 gram = row[2]
                 waiting.append(row)
@@ -268,6 +269,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", column: str = "text", a
     docs = docs.withColumn("__id", F.col(key).cast("long"))
     spans = (repeated_spans(docs.select(F.col("__id").alias("id"), F.col(column).alias("text")))
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("__spans")).checkpoint())
+    release_shuffles(docs.sparkSession)
     touched, whole = split_by_partner(docs, spans.select("id"), "__id")
     touched = touched.join(spans.withColumnRenamed("id", "__id"), "__id", "left")
     whole = whole.withColumn("__spans", F.lit(None).cast(spans.schema["__spans"].dataType))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted now.
+
+    Spark deletes them once the driver's JVM has collected the plans that they belong to, which
+    may otherwise not happen before the job's end.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Slots by which a row is told apart from those that surely have no partner.
 PARTNER_SLOTS = 1 << 20
 

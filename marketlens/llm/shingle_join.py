@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import split_by_partner
+from marketlens.llm.rows import release_shuffles, split_by_partner
 from marketlens.operators.graph import connected_components, undirected_adjacency
 from marketlens.session import ensure_checkpoint_dir
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Slots in which shingles are counted to find the frequent ones. Any counts give right results;
 #: good ones keep common passages out of the comparisons.
 COUNT_BITS = 20
@@ -217,6 +217,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
     sets = shingle_sets(docs, size, percent, frequent).checkpoint()
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id")).checkpoint()
     groups = sharing_groups(sets.join(classes.select("id"), "id", "left_semi")).checkpoint()
+    release_shuffles(spark)
 
     # First each document with one other of about its size: of the first ones of its groups, the
     # one with which it shares most.
@@ -226,6 +227,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
              .groupBy("a", F.col("id").alias("b")).agg(F.sum("w").alias("w")))
     first = votes.groupBy("b").agg(F.min(F.struct(-F.col("w"), "a")).alias("best")).select("best.a", "b").checkpoint()
     links = linked(docs, first, size, percent, frequent).checkpoint()
+    release_shuffles(spark)
     found = connected_components(undirected_adjacency(links))
 
     # Then whatever is not yet connected and shares enough first shingles. All common shingles up
@@ -243,7 +245,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
             .agg(F.sum("x.w").alias("w"), F.first(needed).alias("needed")).where("w >= needed").select("a", "b")
             .join(first, ["a", "b"], "left_anti").checkpoint())
+    release_shuffles(spark)
     more = linked(docs, rest, size, percent, frequent).checkpoint()
+    release_shuffles(spark)
     if not more.isEmpty():
         found = connected_components(undirected_adjacency(links.unionByName(more)))
 

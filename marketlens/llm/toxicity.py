@@ -21,7 +21,7 @@ from marketlens.llm.rows import with_results
 BITS = 20
 #: Letters that tell a word's family: inflected forms share them.
 STEM_LETTERS = 4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: The model is fitted on at most so many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 BIAS = 0
