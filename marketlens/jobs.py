@@ -10,6 +10,8 @@ then prunes every column and table the job does not need. ``load_warehouse`` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,7 @@ from marketlens.plans import (
     textdup,
 )
 from marketlens.plans import warehouse as wh
-from marketlens.session import run_folder
+from marketlens.session import shared_dir
 from marketlens.sources.raw import RawSources
 from marketlens.streaming import ingest, upsert
 
@@ -339,31 +341,45 @@ def flatten_attribute_dicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming and merging
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = run_folder(spark, f"stream/{name}")
+def _kept_folder(spark: SparkSession, source_dir: str, job: str, table: str) -> str:
+    """The folder in which a job keeps what it has read of ``table`` so far.
+
+    It stays the same while files are added to the table, so the next run goes on where the last
+    one stopped. A table whose oldest file was replaced, or changed listings or reviewers, make
+    the job start anew.
+    """
+    folder, *files = _fingerprint(spark, source_dir)
+    read = [(time, path, size) for path, size, time in files if f"/{table}.parquet" in path]
+    known = [f for f in files if "/business.parquet" in f[0] or "/reviewer.parquet" in f[0]]
+    key = hashlib.sha256(repr((folder, min(read, default=None), known)).encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/marketlens/{job}/{key}"
+
+
+def _stream_folders(spark: SparkSession, source_dir: str, job: str, table: str) -> tuple[str, str]:
+    root = _kept_folder(spark, source_dir, job, table)
     return f"{root}/table", f"{root}/checkpoint"
 
 
 def stream_checkin_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_folders(spark, "checkin_daily")
+    out, ck = _stream_folders(spark, source_dir, "checkin_daily", "checkin")
     return ingest.stream_checkin_daily(spark, source_dir, _built(spark, source_dir).dim_business,
                                        out, ck)
 
 
 def stream_hourly_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_folders(spark, "hourly_checkins")
+    out, ck = _stream_folders(spark, source_dir, "hourly_checkins", "checkin")
     return ingest.stream_hourly_checkins(spark, source_dir,
                                          _built(spark, source_dir).dim_business, out, ck)
 
 
 def stream_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_folders(spark, "review_ingest")
+    out, ck = _stream_folders(spark, source_dir, "review_ingest", "review")
     b = _built(spark, source_dir)
     return ingest.stream_review_ingest(spark, source_dir, b.dim_business, b.dim_user, out, ck)
 
 
 def stream_daily_city_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_folders(spark, "daily_city_reviews")
+    out, ck = _stream_folders(spark, source_dir, "daily_city_reviews", "review")
     b = _built(spark, source_dir)
     places = activity.business_places(b, "city", "state")
     ingest.stream_review_ingest_with_city_partials(
@@ -374,7 +390,8 @@ def stream_daily_city_reviews(spark: SparkSession, source_dir: str) -> DataFrame
 def upsert_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _built(spark, source_dir)
     return upsert.upsert_fact_review(spark, _raw(spark, source_dir).review, b.dim_business,
-                                     b.dim_user, run_folder(spark, "upsert_fact_review"))
+                                     b.dim_user,
+                                     _kept_folder(spark, source_dir, "upsert_fact_review", "review"))
 
 
 # ---------------------------------------------------------------- models

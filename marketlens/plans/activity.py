@@ -627,16 +627,45 @@ FROM r GROUP BY 1, 2
 """
 
 
-def nearby_competitors(wh: Warehouse, near_km: float = 1.0, search_km: float = 5.0) -> DataFrame:
-    """Restaurants within ``near_km`` of each restaurant, those sharing a cuisine family, and
-    the nearest one within ``search_km``.
+def neighbour_counts(places: DataFrame, near_km: float, search_km: float) -> DataFrame:
+    """(id, within, same_family, nearest_km) of ``places`` (id, lat, lon, families).
 
-    A grid-bucketed distance join at ``near_km`` gives the counts and, when a neighbour lies
-    that close, the nearest distance; only restaurants with no neighbour within ``near_km``
-    are searched again on a ``search_km`` grid, so dense areas never expand to the wider
-    radius.
+    Places at one point are counted, not paired: the distance join sees each point once, and
+    families are compared by the distinct family sets of a point. A grid-bucketed join at
+    ``near_km`` gives the counts; only points without any neighbour that close are searched
+    again on a ``search_km`` grid, so dense areas never expand to the wider radius.
     """
     from marketlens.operators.spatial import pairs_within
+
+    at = ["lat", "lon"]
+    kinds = places.groupBy(*at, "families").agg(F.count(F.lit(1)).alias("n"))
+    points = kinds.groupBy(*at).agg(F.sum("n").alias("total")).select(
+        F.struct(*at).alias("id"), *at, "total")
+    near = pairs_within(points, points.drop("total"), near_km).select(*at, "o_lat", "o_lon", "km")
+    itself = points.select(*at, F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
+                           F.when(F.col("total") > 1, F.lit(0.0)).alias("km"))
+    around = (near.unionByName(itself)
+              .join(kinds.select(F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
+                                 F.col("families").alias("o_families"), "n"), ["o_lat", "o_lon"])
+              .groupBy(*at, "o_families").agg(F.sum("n").alias("n"), F.min("km").alias("km")))
+    shares = F.arrays_overlap("families", "o_families")
+    stats = kinds.drop("n").join(around, at).groupBy(*at, "families").agg(
+        (F.sum("n") - 1).alias("within"),
+        (F.sum(F.when(shares, F.col("n")).otherwise(0))
+         - F.when(F.size("families") > 0, 1).otherwise(0)).alias("same_family"),
+        F.min("km").alias("nearest"))
+    lonely = stats.where("within = 0").select(F.struct(*at).alias("id"), *at)
+    far = (pairs_within(lonely, points.drop("total"), search_km)
+           .groupBy(*at).agg(F.min("km").alias("nearest_far")))
+    found = stats.join(far, at, "left").select(
+        *at, "families", "within", "same_family",
+        F.coalesce("nearest", "nearest_far").alias("nearest_km"))
+    return places.join(found, [*at, "families"]).select("id", "within", "same_family", "nearest_km")
+
+
+def nearby_competitors(wh: Warehouse, near_km: float = 1.0, search_km: float = 5.0) -> DataFrame:
+    """Restaurants within ``near_km`` of each restaurant, those sharing a cuisine family, and
+    the nearest one within ``search_km``."""
     from marketlens.plans.taxonomy import family_of
 
     r = with_place(restaurants(wh).select("business_id", "location_id"), wh,
@@ -646,21 +675,10 @@ def nearby_competitors(wh: Warehouse, near_km: float = 1.0, search_km: float = 5
             .select("business_id", family_of(F.col("category"), "detailed").alias("family"))
             .where(F.col("family").isNotNull())
             .groupBy("business_id").agg(F.array_sort(F.collect_set("family")).alias("families")))
-    pts = (r.join(fams, "business_id", "left")
-           .select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"),
-                   F.col("longitude").alias("lon"),
-                   F.coalesce("families", F.array().cast("array<string>")).alias("families")))
-    near = pairs_within(pts, pts, near_km)
-    near_stats = near.groupBy("id").agg(
-        F.count(F.lit(1)).alias("within"),
-        F.count_if(F.arrays_overlap("families", "o_families")).alias("same_family"),
-        F.min("km").alias("nearest"))
-    lonely = pts.join(near_stats.select("id"), "id", "left_anti")
-    far = (pairs_within(lonely, pts.select("id", "lat", "lon"), search_km)
-           .groupBy("id").agg(F.min("km").alias("nearest_far")))
-    out = pts.select("id").join(near_stats, "id", "left").join(far, "id", "left")
-    return out.select(
-        F.col("id").alias("business_id"),
-        F.coalesce("within", F.lit(0)).cast("bigint").alias("within_1km"),
-        F.coalesce("same_family", F.lit(0)).cast("bigint").alias("same_family_1km"),
-        F.coalesce("nearest", "nearest_far").alias("nearest_km"))
+    places = (r.join(fams, "business_id", "left")
+              .select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"),
+                      F.col("longitude").alias("lon"),
+                      F.coalesce("families", F.array().cast("array<string>")).alias("families")))
+    return neighbour_counts(places, near_km, search_km).select(
+        F.col("id").alias("business_id"), F.col("within").cast("bigint").alias("within_1km"),
+        F.col("same_family").cast("bigint").alias("same_family_1km"), "nearest_km")

@@ -33,6 +33,10 @@ def read_stream(spark: SparkSession, source_dir: str, name: str,
 
 
 def _run(query_builder, checkpoint: str) -> None:
+    """Read all that is there. Keys stay for good, so their state is kept on disk by RocksDB."""
+    SparkSession.active().conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 

@@ -122,3 +122,33 @@ def test_review_ingest_over_several_batches(spark, odd, scratch):
                                       max_files_per_trigger=1)
     assert len(CommittedBatches(spark, os.path.join(scratch, "t")).paths()) == 3
     assert _rows(got, KEY) == _expected_copy(spark, odd, wh, last=False)
+
+
+def test_jobs_go_on_with_added_files(spark, odd, scratch):
+    """A second run of a job reads only the file that was added, and both files count."""
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from marketlens import jobs
+
+    for name in os.listdir(odd):
+        if name != "review.parquet" and name.endswith(".parquet"):
+            shutil.copy(os.path.join(odd, name), scratch)
+    folder = os.path.join(scratch, "review.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(odd, "review.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    before = jobs.stream_review_ingest(spark, scratch).count()
+    merged = jobs.upsert_fact_review(spark, scratch).count()
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    wh = _dims(spark, scratch)
+    got = jobs.stream_review_ingest(spark, scratch)
+    assert _rows(got, KEY) == _expected_copy(spark, scratch, wh, last=False)
+    assert got.count() > before > 0
+    stored = jobs._kept_folder(spark, scratch, "review_ingest", "review")
+    assert len(CommittedBatches(spark, f"{stored}/table").paths()) == 2
+    upserted = jobs.upsert_fact_review(spark, scratch)
+    assert _rows(upserted, KEY) == _expected_copy(spark, scratch, wh, last=True)
+    assert upserted.count() > merged > 0
