@@ -236,12 +236,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
     placed = groups.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "g", "id", "n", "w", F.coalesce("component", "id").alias("c"))
     open_ = placed.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("g")
-    placed = placed.join(open_, "g", "left_semi").checkpoint()
+    placed = placed.join(open_, "g", "left_semi")
+    # No pair can share more than either of the two shares with anyone.
+    most = placed.groupBy("id").agg(F.sum("w").alias("most"))
+    placed = placed.join(most, "id").checkpoint()
     x, y = placed.alias("x"), placed.alias("y")
     n, m = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
     needed = F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * m / 100) + 1
     rest = (x.join(y, (F.col("x.g") == F.col("y.g")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.c") != F.col("y.c"))
-                   & (100 * n >= percent * m))
+                   & (100 * n >= percent * m) & (F.least("x.most", "y.most") >= needed))
             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
             .agg(F.sum("x.w").alias("w"), F.first(needed).alias("needed")).where("w >= needed").select("a", "b")
             .join(first, ["a", "b"], "left_anti").checkpoint())
