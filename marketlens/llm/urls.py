@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import ensure_checkpoint_dir
+
 #: Verdict by rule: a host and the beginning of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Trades that are blocked from the start: each word counts as SEED_SHARE of all blocked words.
@@ -120,6 +122,7 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None, url: str = "url
     the rules are no evidence, and a page without any other word is allowed. Repeated rows stay
     repeated.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col(url))
     parsed = pages.select(key, host.alias("host"), path.alias("path"))
@@ -135,7 +138,7 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None, url: str = "url
     by_name = (distinct.select(F.explode("names").alias("name"), "ruled", "pages").groupBy("name")
                .agg(F.sum(F.when(F.col("ruled") == "block", F.col("pages")).otherwise(0)).alias("block"),
                     F.sum(F.when(F.col("ruled") == "block", 0).otherwise(F.col("pages"))).alias("other")))
-    words = by_name.join(split_names(by_name.select("name"), word_counts(pages, html)), "name")
+    words = by_name.join(split_names(by_name.select("name"), word_counts(pages, html).checkpoint()), "name").checkpoint()
     seen = words.select(F.explode("words").alias("word"), "block", "other").groupBy("word").agg(
         F.sum("block").alias("block"), F.sum("other").alias("other"))
     n_block, n_other, n_words = (x or 0 for x in seen.agg(F.sum("block"), F.sum("other"), F.count("word")).first())
