@@ -1,7 +1,7 @@
 """Toxicity scores by logistic regression, trained online with FTRL-proximal.
 
-Features are hashed words, word beginnings, word pairs and skip-grams. Each coordinate has its
-own learning rate, and the L1 term keeps most weights at exactly zero, so the model is a short
+Features are hashed words, word beginnings, beginnings that occur again, word pairs and
+skip-grams. Each coordinate has its own learning rate, and the L1 term keeps most weights at exactly zero, so the model is a short
 list of at most ``1 << BITS`` weights that every task can hold.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.rows import with_results
 
 BITS = 20
-#: Letters that tell a word's family: inflected forms share them.
-STEM_LETTERS = 4
+#: Letters that tell a word's family, loosely and closely: inflected forms share them.
+STEM_LETTERS = (4, 6)
 REMEMBERED_WORDS = 200_000
 #: The model is fitted on at most so many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -30,8 +30,14 @@ _KNOWN: dict[str, bytes] = {}
 
 def _hashes(word: str) -> bytes:
     plain = word.strip(".,;:!?\"'()[]*#$%&|<>-_") or word
-    return (xxhash.xxh32_intdigest(plain.encode()).to_bytes(4, "little")
-            + xxhash.xxh32_intdigest(plain[:STEM_LETTERS].encode(), 1).to_bytes(4, "little"))
+    parts = [plain, *(plain[:n] for n in STEM_LETTERS)]
+    return b"".join(xxhash.xxh32_intdigest(p.encode(), k).to_bytes(4, "little") for k, p in enumerate(parts))
+
+
+def _again(stems: np.ndarray) -> np.ndarray:
+    """Features of the stems that occur more than once: one mention says less than several."""
+    stems = np.sort(stems)
+    return stems[1:][stems[1:] == stems[:-1]] * np.uint32(0x9E3779B1)
 
 
 def features(text: str) -> np.ndarray:
@@ -43,12 +49,11 @@ def features(text: str) -> np.ndarray:
         new = set(words)
     for word in new:
         _KNOWN[word] = _hashes(word)
-    both = np.frombuffer(b"".join(map(_KNOWN.__getitem__, words)), "<u4").reshape(-1, 2)
-    word, stem = both[:, 0], both[:, 1]
+    word, *stems = np.frombuffer(b"".join(map(_KNOWN.__getitem__, words)), "<u4").reshape(-1, 1 + len(STEM_LETTERS)).T
     pairs = word[:-1] * np.uint32(0x9E3779B1) + word[1:] * np.uint32(0x85EBCA77)
     skips = word[:-2] * np.uint32(0xC2B2AE3D) + word[2:] * np.uint32(0x27D4EB2F)
     found = np.zeros(1 << BITS, bool) if len(words) > 50_000 else None
-    hashed = np.concatenate([word, stem, pairs, skips]) >> np.uint32(32 - BITS)
+    hashed = np.concatenate([word, *stems, *map(_again, stems), pairs, skips]) >> np.uint32(32 - BITS)
     if found is not None:
         found[hashed] = True
         hashed = np.flatnonzero(found)
@@ -60,7 +65,7 @@ def features(text: str) -> np.ndarray:
 class Ftrl:
     """FTRL-proximal logistic regression on presence features."""
 
-    def __init__(self, alpha: float = 0.1, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0):
+    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(1 << BITS), np.zeros(1 << BITS)
 
@@ -82,7 +87,7 @@ def probability(score: float) -> float:
 
 
 def fit(labelled: DataFrame, column: str = "text", label: str = "toxic", key: str = "doc_id",
-        max_rows: int = TRAINING_ROWS, passes: int = 2) -> dict[int, float]:
+        max_rows: int = TRAINING_ROWS, passes: int = 3) -> dict[int, float]:
     """Non-zero weights by feature number, learned from at most ``max_rows`` rows.
 
     Rows with a NULL label are left out. FTRL is sequential, so the bounded sample, in the order
@@ -93,7 +98,7 @@ def fit(labelled: DataFrame, column: str = "text", label: str = "toxic", key: st
               .orderBy("o", "t").limit(max_rows).repartition(1).sortWithinPartitions("o", "t"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(features(t or ""), y) for b in batches
+        rows = [(features(t or "").astype(np.int32), y) for b in batches
                 for t, y in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
         model = Ftrl()
         for _ in range(passes):

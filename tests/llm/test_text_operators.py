@@ -94,6 +94,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in scored)
 
 
+def test_toxicity_of_inflected_and_repeated_words(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    def text(mentions: int) -> str:  # a made-up slur that never takes the same ending twice
+        return " ".join(rng.choices(words, k=40) + ["grumpel" + "".join(rng.choices("ijklm", k=4)) for _ in range(mentions)])
+    rows = [(i, text(4 if i % 3 == 0 else i % 2), int(i % 3 == 0)) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(df, toxicity.fit(df.where("doc_id < 700"))).where("doc_id >= 700").collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.97 * len(scored)
+
+
 def test_quality_measures(docs, empty):
     for r in quality.judge(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
