@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.plans import activity
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.raw import RawSources
+from marketlens.sources.store import TableStore
 from marketlens.streaming import ingest, upsert
 from marketlens.streaming.sink import CommittedBatches
 
@@ -75,6 +76,21 @@ def test_upsert_keeps_last_copy_and_is_idempotent(spark, odd, scratch):
     assert _rows(twice, KEY) == want
 
 
+def test_small_delivery_rewrites_only_its_own_parts(spark, odd, scratch):
+    wh = _dims(spark, odd)
+    raw = upsert.with_arrival(RawSources.read(spark, odd).review)
+    root = os.path.join(scratch, "store")
+    before = upsert.merge_reviews(TableStore(spark, root), raw, wh.dim_business, wh.dim_user)
+    changed = [r.review_id for r in before.orderBy("review_id").limit(3).collect()]
+    want = {r.review_id: 77 if r.review_id in changed else r.useful for r in before.collect()}
+    old = TableStore(spark, root).current()["tables"]
+    delivery = raw.where(F.col("review_id").isin(changed)).withColumn("useful", F.lit(77).cast("long"))
+    after = upsert.merge_reviews(TableStore(spark, root), delivery, wh.dim_business, wh.dim_user)
+    new = TableStore(spark, root).current()["tables"]
+    assert {r.review_id: r.useful for r in after.collect()} == want and after.count() == len(want)
+    assert old.keys() == new.keys() and 1 <= sum(old[n] != new[n] for n in old) <= 3
+
+
 def test_daily_city_reviews_match_ingested_rows(spark, odd, scratch):
     wh = _dims(spark, odd)
     places = activity.business_places(wh, "city", "state")
