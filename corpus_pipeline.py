@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import packing, personal, repeats, shingle_join, toxicity
 from marketlens.llm.jobs import tokenizer_file
-from marketlens.llm.rows import read_table, split_by_partner
+from marketlens.llm.rows import read_table, split_by_partner, with_row_numbers
 from marketlens.session import run_folder
 
 
@@ -29,11 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = shingle_join.similar_groups(docs)
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("id")).checkpoint()
-    touched, others = split_by_partner(docs, copies, "doc_id")
-    return others.unionByName(touched.join(copies, F.col("doc_id") == F.col("id"), "left_anti"))
+    """One document of each group of near copies, the one with the smallest id. Rows that repeat
+    an id or have none are documents like all others."""
+    docs = with_row_numbers(docs, "doc_id", "text", "row_id")
+    groups = shingle_join.similar_groups(docs, "row_id")
+    copies = groups.where("component_id != row_id").select(F.col("row_id").alias("id")).checkpoint()
+    touched, others = split_by_partner(docs, copies, "row_id")
+    return others.unionByName(touched.join(copies, F.col("row_id") == F.col("id"), "left_anti")).drop("row_id")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

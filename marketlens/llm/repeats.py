@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import SLICE_ROWS, release_shuffles, split_by_partner, with_results
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.llm.rows import SLICE_ROWS, release_shuffles, split_by_partner, with_results, with_row_numbers
 
 LENGTH, GRAM, SHALLOW = 100, 32, 32
 #: Longer texts are hashed in parts of so many windows.
@@ -262,11 +261,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", column: str = "text", a
 
     A byte is removed when a string of LENGTH bytes around it begins earlier as well, in a
     document with a smaller ``key`` or before in the same one; all are judged on the input. NULL
-    counts as the empty text. Keys are distinct whole numbers; columns with the new names are
-    replaced, others kept.
+    counts as the empty text. Keys are whole numbers; rows that repeat a key or have none are
+    documents of their own, which come after all others (see with_row_numbers). Columns with the
+    new names are replaced, others kept.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.withColumn("__id", F.col(key).cast("long"))
+    docs = with_row_numbers(docs, key, column)
     spans = (repeated_spans(docs.select(F.col("__id").alias("id"), F.col(column).alias("text")))
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("__spans")).checkpoint())
     release_shuffles(docs.sparkSession)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from marketlens.session import ensure_checkpoint_dir
+
 #: Rows handed to a batch function at once, so that long texts keep a worker's memory small.
 SLICE_ROWS = 512
 
@@ -49,6 +51,39 @@ def split_by_partner(df: DataFrame, ids: DataFrame, key: str = "id") -> tuple[Da
             keyed.join(slots, "__slot", "left_anti").drop("__slot"))
 
 
+def with_row_numbers(df: DataFrame, key: str, column: str, name: str = "__id") -> DataFrame:
+    """``df`` with ``name`` (long): a number of its own for every row, also where keys repeat.
+
+    The first row of each ``key`` has the key itself, by the order of ``column``. The key's other
+    rows and those whose key is NULL are numbered after all keys, or before them where the keys
+    leave no room above. Only these rows are written and sorted.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.withColumn(name, F.col(key).cast("long"))
+    shared = keyed.groupBy(name).count().where(F.col(name).isNull() | (F.col("count") > 1))
+    shared = shared.select(F.col(name).alias("id")).checkpoint()
+    if shared.isEmpty():
+        return keyed
+    some, others = split_by_partner(keyed, shared, name)
+    row = F.monotonically_increasing_id()
+    # The last sort column only spreads a large group of equal rows over partitions.
+    some = (some.withColumn("__row", row).orderBy(F.col(name).asc_nulls_last(), column, "__row")
+            .withColumn("__row", row).withColumn("__part", F.shiftright("__row", 33)).checkpoint())
+    starts, total = [], 0
+    for part, n in some.groupBy("__part").count().orderBy("__part").collect():  # one row per partition
+        starts.append((part, total))
+        total += n
+    low, high = keyed.agg(F.min(name), F.max(name)).first()
+    base = 0 if high is None else high + 1 if high + total < 1 << 63 else low - total
+    starts = df.sparkSession.createDataFrame(starts, "__part long, __start long")
+    firsts = (some.where(F.col(name).isNotNull()).groupBy(name).agg(F.min("__row").alias("__row"))
+              .select("__row", F.lit(True).alias("__first")))
+    place = F.lit(base) + F.col("__start") + F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
+    some = (some.join(F.broadcast(starts), "__part").join(firsts, "__row", "left")
+            .withColumn(name, F.when(F.col("__first"), F.col(name)).otherwise(place)))
+    return others.unionByName(some.select(others.columns))
+
+
 def with_results(df: DataFrame, column: str, fields: str,
                  start: Callable[[], Callable[[list[str]], list]], slice_rows: int = SLICE_ROWS,
                  using: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import (
     bpe, fingerprints, main_text, packing, personal, quality, repeats, shingle_join, toxicity, urls,
 )
@@ -191,3 +192,17 @@ def test_repeats_equal_brute_force(docs, empty):
         want[i] = np.frombuffer(data, np.uint8)[~cover].tobytes()
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == want
     assert repeats.remove_repeats(empty).count() == 0
+
+
+def test_repeated_and_missing_ids_keep_one_copy(spark):
+    rng = random.Random(5)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(5, a), (5, a), (None, a), (None, b), (None, b), (7, b), (8, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in repeats.remove_repeats(df).collect())
+    assert kept == [(0, "")] * 4 + [(5, ""), (5, a), (7, b), (8, "")]
+    one = corpus_pipeline.keep_one_of_similar(spark, df, "").where("text is not null").collect()
+    assert sorted((r.doc_id, r.text) for r in one) == [(5, a), (7, b)]
+    # No room above the largest id.
+    high = df.unionByName(spark.createDataFrame([(2**63 - 1, c), (2**63 - 1, c)], df.schema))
+    assert sorted(bytes(r.kept).decode() for r in repeats.remove_repeats(high).collect()) == sorted([a, b, c] + [""] * 7)
