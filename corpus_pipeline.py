@@ -49,8 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all token pieces in training sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    """The token ids of all pieces and their places in training sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True))
 
 
 STAGES = [

@@ -161,6 +161,19 @@ def test_packing_is_gapless_and_tight(docs, empty):
     assert packing.pack(packing.token_pieces(empty, _file("byte_bpe_50k.json"))).count() == 0
 
 
+def test_packed_sequences_hold_their_token_ids(spark):
+    texts = {1: "a few words", 2: "more words " * 1500, 3: None}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found: dict = {i: b"" for i in texts}
+    for p in corpus_pipeline.pack_sequences(spark, df, "").orderBy("doc_id", "piece").collect():
+        assert len(p.ids) == 4 * p.length
+        found[p.doc_id] += bytes(p.ids)
+    tokenizer = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    for i, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert found[i] == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_url_rules_and_words(spark):
     pages = [(1, "https://a.net/x"), (2, "http://www.Example.net/en/1?q"), (3, "no address"), (4, None),
              (5, "http://cheappills.example.org/en/"), (6, "http://good.example.org/en/"), (7, "http://b.org/fr/#a")]
@@ -180,9 +193,9 @@ def test_fingerprints_follow_edits(docs):
     assert groups[7] == groups[8] == groups[9] and groups[7] != groups[12]
 
 
-def test_repeats_equal_brute_force(docs, empty):
+def _without_repeats(texts: list[str | None]) -> dict[int, bytes]:
     seen, want = set(), {}
-    for i, t in enumerate(_texts()):
+    for i, t in enumerate(texts):
         data = (t or "").encode()
         cover = np.zeros(len(data), bool)
         for k in range(len(data) - 99):
@@ -190,7 +203,11 @@ def test_repeats_equal_brute_force(docs, empty):
                 cover[k:k + 100] = True
             seen.add(data[k:k + 100])
         want[i] = np.frombuffer(data, np.uint8)[~cover].tobytes()
-    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeats_equal_brute_force(docs, empty):
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == _without_repeats(_texts())
     assert repeats.remove_repeats(empty).count() == 0
 
 
