@@ -6,7 +6,8 @@ anchor are compared, and a stretch of windows with one anchor is settled at once
 is repeated. For the others the suffixes themselves are sorted, deep-shallow: by their first
 SHALLOW bytes like a multikey quicksort, word by word, and the remaining groups with a long
 common prefix by a blind trie, which looks only at the place where a suffix leaves the group's
-first one.
+first one. Where very many stretches have one anchor, such as at the edges of a passage that many
+documents share, their windows are told apart by hash instead, so that no task gets them all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from marketlens.llm.rows import SLICE_ROWS, release_shuffles, split_by_partner,
 LENGTH, GRAM, SHALLOW = 100, 32, 32
 #: Longer texts are hashed in parts of so many windows.
 PART = 1 << 22
+#: Anchors with more open stretches than this have their windows dealt out one by one.
+LARGE = 1000
+#: Windows of such anchors whose earliest place a task remembers.
+REMEMBERED_WINDOWS = 200_000
 _BYTES = np.random.RandomState(31).randint(0, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = _BYTES[:8].copy()
 #: One stretch of windows with a common anchor: its hash, that of all its bytes, where it lies.
@@ -162,6 +168,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document may overlap."""
     spark = docs.sparkSession
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = LARGE
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,37 +186,63 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         later = _later(rows, rows["all"], rows["gram"])
         done = rows[later]
         spans = _spans(done["id"], done["start"], done["start"] + done["windows"] + LENGTH - 1)
-        yield pa.RecordBatch.from_arrays([*spans.columns, pa.nulls(len(spans), pa.int64())], ["id", "start", "end", "gram"])
+        names = ["id", "start", "end", "gram", "large"]
+        yield pa.RecordBatch.from_arrays(
+            [*spans.columns, pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.bool_())], names)
         # First occurrences whose anchor also stands in other surroundings.
         rest = rows[~later]
         new = np.r_[True, rest["gram"][1:] != rest["gram"][:-1]][:len(rest)]
         rest = rest[~(new & np.r_[new[1:], True][:len(rest)])]
+        _, which, sizes = np.unique(rest["gram"], return_inverse=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            rest["id"], rest["start"], rest["start"] + rest["windows"] + LENGTH - 1, rest["gram"].view(np.int64))],
-            ["id", "start", "end", "gram"])
+            rest["id"], rest["start"], rest["start"] + rest["windows"] + LENGTH - 1, rest["gram"].view(np.int64),
+            sizes[which] > most)], names)
 
     found = (docs.select("id", "text").mapInArrow(find_anchors, "part long, packed binary").repartition("part")
-             .mapInArrow(match_anchors, "id long, start long, end long, gram long").checkpoint())
+             .mapInArrow(match_anchors, "id long, start long, end long, gram long, large boolean").checkpoint())
     release_shuffles(spark)
     settled = found.where("gram is null").select("id", "start", "end")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches to be sorted (with piece), single windows named by their hash (neither end
+        nor piece), and spans of windows of which this task knows an earlier place (with end)."""
+        earliest: dict[int, tuple[int, int]] = {}
+
+        def deal_windows(data: bytes, i: int, start: int, end: int) -> Iterator[tuple]:
+            spans: list[list[int]] = []
+            for at in range(start, end - LENGTH + 1):
+                name = xxhash.xxh3_64_intdigest(data[at:at + LENGTH]) - (1 << 63)
+                if earliest.get(name, (i, at)) < (i, at):
+                    if spans and spans[-1][1] == at + LENGTH - 1:
+                        spans[-1][1] += 1
+                    else:
+                        spans.append([at, at + LENGTH])
+                else:
+                    earliest[name] = i, at
+                    yield i, at, None, name, None
+            for a, b in spans:
+                yield i, a, b, i, None
+
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                ids, starts, grams, pieces = [], [], [], []
+                rows: list[tuple] = []
                 some = batch.slice(at, SLICE_ROWS)
                 for i, text, stretches in zip(*(some.column(c).to_pylist() for c in range(3))):
                     data = (text or "").encode("utf-8", "replace")
                     for s in stretches:
-                        ids.append(i)
-                        starts.append(s["start"])
-                        grams.append(s["gram"])
-                        pieces.append(data[s["start"]:s["end"]])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(
-                    grams, pa.int64()), pa.array(pieces, pa.binary())], ["id", "start", "gram", "piece"])
+                        if s["large"]:
+                            rows.extend(deal_windows(data, i, s["start"], s["end"]))
+                        else:
+                            rows.append((i, s["start"], None, s["gram"], data[s["start"]:s["end"]]))
+                    if len(earliest) > REMEMBERED_WINDOWS:
+                        earliest.clear()
+                columns = zip(*rows) if rows else [()] * 5
+                kinds = [pa.int64()] * 4 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                                 ["id", "start", "end", "gram", "piece"])
 
     def match_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
+        waiting: list[list] = []
 
         def flush() -> pa.RecordBatch:
             data = np.frombuffer(b"".join(r[3] for r in waiting) + bytes(8), np.uint8)
@@ -224,20 +257,32 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             rows = rows[_later(rows, group)]
             waiting.clear()
             return _spans(rows["id"], rows["start"], rows["start"] + LENGTH)
-        gram = None
+        gram = window = None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "gram", "piece"))):
+            spans = []
+            for *row, end in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "gram", "piece", "end"))):
+                if row[3] is None:
+                    if end is not None:
+                        spans.append((row[0], row[1], end))
+                    elif row[2] == window:  # its earliest place came first
+                        spans.append((row[0], row[1], row[1] + LENGTH))
+                    else:
+                        window = row[2]
+                    continue
                 if row[2] != gram and len(waiting) > 8_000:  # groups with one anchor stay together
                     yield flush()
                 gram = row[2]
                 waiting.append(row)
+            if spans:
+                yield _spans(*np.array(spans, np.int64).T)
         if waiting:
             yield flush()
 
-    open_ = found.where("gram is not null").groupBy("id").agg(F.collect_list(F.struct("start", "end", "gram")).alias("s"))
+    open_ = found.where("gram is not null").groupBy("id").agg(F.collect_list(F.struct("start", "end", "gram", "large")).alias("s"))
     texts = split_by_partner(docs.select("id", "text"), open_.select("id"))[0]
     suffixes = (texts.join(open_, "id").select("id", "text", "s").mapInArrow(
-        cut_out, "id long, start long, gram long, piece binary").repartition("gram").sortWithinPartitions("gram"))
+        cut_out, "id long, start long, end long, gram long, piece binary")
+        .repartition("gram").sortWithinPartitions("gram", "id", "start"))
     return settled.unionByName(suffixes.mapInArrow(match_suffixes, "id long, start long, end long"))
 
 

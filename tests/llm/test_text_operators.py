@@ -211,6 +211,15 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passage_shared_in_many_surroundings(spark, monkeypatch):
+    rng = random.Random(6)
+    passage, *others = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(121))
+    texts = [a[:rng.randrange(300)] + passage + b for a, b in zip(others[::2], others[1::2])] + _texts()
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(repeats, "LARGE", 4)
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(df).collect()} == _without_repeats(texts)
+
+
 def test_repeated_and_missing_ids_keep_one_copy(spark):
     rng = random.Random(5)
     a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
