@@ -86,6 +86,20 @@ def test_main_text_without_frame(spark):
         1: "First & own text", 2: "Second text", 3: "", 4: "", 5: "T\n\nIn bold"}
 
 
+@pytest.mark.parametrize("page", [
+    "<form><p>menu<article><p>Text</article><p>more</form>",
+    "<div class='content-sidebar-wrap'><p>menu</p><main><p>Text</main></div>",
+    "<p class=notice>We use cookies<p>Text",
+    "<div><p class=notice>We use cookies</div>Text",
+    "<ul><li class=share>Send<ul><li>by mail</ul><li>Text</ul>",
+    "<ul><li class=share>Send</ul><p>Text",
+    "<p class=share><button>Send</button> this<script>var t = '<div>'</script></p>Text",
+    "<article><p>Text<aside><article>Other</article></aside></article>",
+])
+def test_frame_elements_end_where_content_begins(page):
+    assert main_text.page_lines(page)[0] == ["Text"]
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
