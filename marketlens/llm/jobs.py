@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, main_text, packing, personal, quality, repeats, shingle_join, toxicity, urls
+from marketlens.llm import (
+    bpe, language_model, main_text, packing, personal, quality, repeats, shingle_join, toxicity, urls,
+)
 from marketlens.llm.rows import read_table
 
 
@@ -80,3 +82,11 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_fluency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from nine in ten of them."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 10
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", (remainder != 0).alias("learn"))
+    return language_model.score(docs).select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
+                                             "train_tokens", "base_score", "score")

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlens.llm.rows import with_results
+from marketlens.llm.rows import split_words, with_results
 
 #: Words of the shortest run that is reported.
 MIN_WORDS = 12
@@ -225,14 +225,6 @@ def find_runs(ids: np.ndarray, group: np.ndarray, shortest: int = MIN_WORDS) ->
     return np.stack([places[runs[:, 1]], places[runs[:, 2] - 1] + 1, runs[:, 3]], 1)
 
 
-def _words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, and where each text's words begin (one more at the end)."""
-    lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-    flat, ends = lists.flatten(), np.asarray(lists.offsets)
-    full = np.asarray(pc.greater(pc.binary_length(flat), 0))
-    return flat.filter(pa.array(full)), np.r_[0, np.cumsum(full)][ends - ends[0]]
-
-
 def collapse_runs(docs: DataFrame, column: str = "text", shortest: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the columns runs and collapsed.
 
@@ -245,7 +237,7 @@ def collapse_runs(docs: DataFrame, column: str = "text", shortest: int = MIN_WOR
 
     def start():
         def compute(texts: list[str]) -> list[pa.Array]:
-            words, starts = _words(texts)
+            words, starts = split_words(texts)
             ids = np.asarray(words.dictionary_encode().indices).astype(np.int64)
             doc = np.repeat(np.arange(len(texts)), np.diff(starts))
             runs = find_runs(ids, doc, shortest)

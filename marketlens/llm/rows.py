@@ -5,7 +5,9 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -115,3 +117,15 @@ def with_results(df: DataFrame, column: str, fields: str,
                 yield pa.RecordBatch.from_arrays(columns + made, schema=target)
 
     return source.mapInArrow(run, schema)
+
+
+def split_words(texts: list[str] | pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and where each text's words begin (one more at the end).
+
+    Words are separated by ASCII white space; NULL texts have none."""
+    if not isinstance(texts, pa.Array):
+        texts = pa.array(texts, pa.large_string())
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    flat, ends = lists.flatten(), np.asarray(lists.offsets)
+    full = np.asarray(pc.greater(pc.binary_length(flat), 0))
+    return flat.filter(pa.array(full)), np.r_[0, np.cumsum(full)][ends - ends[0]]
