@@ -89,7 +89,7 @@ def build_dim_location(business: DataFrame) -> DataFrame:
 
 
 # As the output's columns stand, with the address in place of its id.
-_BUSINESS_ORDER = [
+BUSINESS_ORDER = [
     *LOCATION_COLUMNS, "name", "categories", "is_open", "listed_stars", "listed_reviews",
     "price_tier", "wifi", "alcohol", "parking_garage", "parking_street", "accepts_cards",
     "outdoor_seating", "vegetarian", "kid_friendly", "delivery", "takeout", "wheelchair",
@@ -121,7 +121,7 @@ def _business_fields(business: DataFrame, raw_attributes: bool = False) -> list[
             "vegetarian": F.greatest(_json_true(a["DietaryRestrictions"], "vegetarian"),
                                      vegetarian_category.cast("int")).alias("vegetarian"),
         }
-        names = ["business_id", "name", *LOCATION_COLUMNS] + _BUSINESS_ORDER[7:]
+        names = ["business_id", "name", *LOCATION_COLUMNS] + BUSINESS_ORDER[7:]
         return [replaced.get(n, f) for n, f in zip(names, fields)]
     return [
         F.col("business_id"), F.col("name"), *location_values(business), categories,
@@ -158,7 +158,7 @@ def kept_business_rows(business: DataFrame, raw_attributes: bool = False) -> Dat
                   .where(F.col("business_id").isNotNull() & F.col("name").isNotNull()
                          & (F.col("name") != ""))
                   .select(*_business_fields(business, raw_attributes), "attributes", "hours"))
-    kept = first_by_order(candidates, ["business_id"], _BUSINESS_ORDER,
+    kept = first_by_order(candidates, ["business_id"], BUSINESS_ORDER,
                           payload=["attributes", "hours"])
     return kept.withColumn("location_id", location_id(kept))
 
@@ -190,7 +190,7 @@ def build_bridge_business_category(dim_business: DataFrame) -> DataFrame:
     ).select("business_id", category_id(F.col("category")).alias("category_id"))
 
 
-_USER_ORDER = ["name", "joined_on", "review_count", "fans", "avg_stars"]
+USER_ORDER = ["name", "joined_on", "review_count", "fans", "avg_stars"]
 
 
 def build_dim_user(reviewer: DataFrame, elite: DataFrame) -> DataFrame:
@@ -199,24 +199,34 @@ def build_dim_user(reviewer: DataFrame, elite: DataFrame) -> DataFrame:
     Elite rows are counted per exact user id before the join (a repeated pair, a NULL year
     and a two-digit year each count); ids with no account are dropped by the left join.
     """
+    return with_elite_years(kept_user_rows(reviewer), elite_rows_per_user(elite))
+
+
+def kept_user_rows(reviewer: DataFrame) -> DataFrame:
+    """The account row kept for each reviewer id."""
     users = reviewer.where(F.col("user_id").isNotNull()).select(
         "user_id", "name", F.col("member_since").alias("joined_on"), "review_count", "fans",
         F.round(F.col("average_stars"), 2).try_cast("decimal(3,2)").alias("avg_stars"),
     )
-    one = first_by_order(users, ["user_id"], _USER_ORDER)
-    elite_rows = elite.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    return first_by_order(users, ["user_id"], USER_ORDER)
+
+
+def elite_rows_per_user(elite: DataFrame) -> DataFrame:
+    return elite.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("elite_rows"))
-    joined = one.join(elite_rows, "user_id", "left")
+
+
+def with_elite_years(users: DataFrame, elite_rows: DataFrame) -> DataFrame:
     years = F.coalesce(F.col("elite_rows"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "user_id", *_USER_ORDER, (years > 0).cast("int").alias("is_elite"),
+    return users.join(elite_rows, "user_id", "left").select(
+        "user_id", *USER_ORDER, (years > 0).cast("int").alias("is_elite"),
         years.alias("elite_years"),
     )
 
 
 # ---------------------------------------------------------------- facts
 
-_REVIEW_ORDER = ["business_id", "user_id", "date_id", "stars", "useful", "funny", "cool"]
+REVIEW_ORDER = ["business_id", "user_id", "date_id", "stars", "useful", "funny", "cool"]
 
 
 def known(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -243,7 +253,7 @@ def build_fact_review(review: DataFrame, dim_business: DataFrame,
     """
     valid = known(known(review.where(F.col("review_id").isNotNull()), dim_business,
                         "business_id"), dim_user, "user_id")
-    return first_by_order(review_fact_rows(valid), ["review_id"], _REVIEW_ORDER)
+    return first_by_order(review_fact_rows(valid), ["review_id"], REVIEW_ORDER)
 
 
 def checkin_visits(checkin: DataFrame, dim_business: DataFrame) -> DataFrame:
@@ -251,21 +261,28 @@ def checkin_visits(checkin: DataFrame, dim_business: DataFrame) -> DataFrame:
 
     The semi-join runs before the explode, so unknown businesses' lists are never split.
     """
-    rows = known(checkin, dim_business, "business_id")
-    items = rows.select("business_id", F.explode(F.split(F.col("date"), ",")).alias("item"))
+    return visit_rows(known(checkin, dim_business, "business_id"))
+
+
+def visit_rows(checkin: DataFrame) -> DataFrame:
+    """One row per valid visit timestamp (``timestamp_ntz``) of any business."""
+    items = checkin.select("business_id", F.explode(F.split(F.col("date"), ",")).alias("item"))
     visits = items.select("business_id",
                           parse_timestamp_text(F.trim(F.col("item"))).alias("visit_ts"))
     return visits.where(F.col("visit_ts").isNotNull())
 
 
-def build_fact_checkin(checkin: DataFrame, dim_business: DataFrame) -> DataFrame:
-    """Visits per known business and day; repeated timestamps all count."""
-    visits = checkin_visits(checkin, dim_business)
+def visits_per_day(visits: DataFrame) -> DataFrame:
     return visits.groupBy(
         "business_id", date_key(F.to_date(F.col("visit_ts"))).alias("date_id"),
     ).agg(F.count(F.lit(1)).alias("checkins"))
 
 
+def build_fact_checkin(checkin: DataFrame, dim_business: DataFrame) -> DataFrame:
+    """Visits per known business and day; repeated timestamps all count."""
+    return visits_per_day(checkin_visits(checkin, dim_business))
+
+
 def tip_rows(tip: DataFrame) -> DataFrame:
     return tip.select(
         "business_id", "user_id",
@@ -276,8 +293,11 @@ def tip_rows(tip: DataFrame) -> DataFrame:
 
 def build_fact_tip(tip: DataFrame, dim_business: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Compliments summed per known business, known user and day with a readable date."""
-    rows = tip_rows(known(known(tip, dim_business, "business_id"), dim_user, "user_id"))
-    return (rows.where(F.col("date_id").isNotNull())
+    return compliments_per_day(known(known(tip, dim_business, "business_id"), dim_user, "user_id"))
+
+
+def compliments_per_day(tip: DataFrame) -> DataFrame:
+    return (tip_rows(tip).where(F.col("date_id").isNotNull())
             .groupBy("business_id", "user_id", "date_id")
             .agg(F.sum("compliment_count").cast("bigint").alias("compliments")))
 
@@ -406,7 +426,7 @@ biz_candidates AS (
 dim_business AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY
-      {_duck_nulls_last(_BUSINESS_ORDER)}) AS rn
+      {_duck_nulls_last(BUSINESS_ORDER)}) AS rn
     FROM biz_candidates) WHERE rn = 1
 ),
 dim_location AS (
@@ -441,7 +461,7 @@ dim_user AS (
          CAST(coalesce(e.n, 0) AS BIGINT) AS elite_years
   FROM (SELECT * EXCLUDE (rn) FROM (
           SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY
-            {_duck_nulls_last(_USER_ORDER)}) AS rn FROM user_candidates) WHERE rn = 1) u
+            {_duck_nulls_last(USER_ORDER)}) AS rn FROM user_candidates) WHERE rn = 1) u
   LEFT JOIN elite_rows e USING (user_id)
 ),
 review_candidates AS (
@@ -455,7 +475,7 @@ review_candidates AS (
 fact_review AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
-      {_duck_nulls_last(_REVIEW_ORDER)}) AS rn FROM review_candidates) WHERE rn = 1
+      {_duck_nulls_last(REVIEW_ORDER)}) AS rn FROM review_candidates) WHERE rn = 1
 ),
 checkin_items AS (
   SELECT business_id, trim(unnest(string_split(date, ','))) AS item

@@ -67,9 +67,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(entry["path"])
 
-    def publish(self) -> None:
-        """Make this run's tables the current ones, by writing its manifest last."""
-        manifest = json.dumps({"run_id": self.run_id, "tables": self.written}, sort_keys=True)
+    def publish(self, notes: dict | None = None) -> None:
+        """Make this run's tables the current ones, by writing its manifest last.
+
+        ``notes`` are kept in the manifest, so they change together with the tables.
+        """
+        manifest = json.dumps({"run_id": self.run_id, "tables": self.written, "notes": notes or {}}, sort_keys=True)
         folder = os.path.join(self.root, "_published")
         self._write_text(os.path.join(folder, f"{self.run_id}.json"), manifest)
 
