@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    activity, approx, constraints, load, models, profiling, quality, reports, social, taxonomy,
-    textdup,
+    activity, approx, constraints, demand, load, models, profiling, quality, reports, social,
+    taxonomy, textdup,
 )
 from marketlens.plans import warehouse as wh
 from marketlens.session import shared_dir
@@ -432,3 +432,21 @@ def business_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return textdup.near_duplicate_groups(_raw(spark, source_dir).review)
+
+
+# ---------------------------------------------------------------- demand
+
+def forecast_monthly_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.forecast_monthly_visits(_loaded(spark, source_dir))
+
+
+def elite_review_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.elite_review_effect(_loaded(spark, source_dir), _raw(spark, source_dir).elite)
+
+
+def cuisine_demand_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.cuisine_demand_leakage(_loaded(spark, source_dir))
+
+
+def rating_words_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.rating_words_by_cuisine(_loaded(spark, source_dir), _raw(spark, source_dir).review)

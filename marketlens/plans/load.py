@@ -26,7 +26,7 @@ from marketlens.plans.warehouse import (
 )
 from marketlens.schemas import SPECS_BY_NAME
 from marketlens.session import shared_dir
-from marketlens.sources.raw import RawSources
+from marketlens.sources.raw import RawSources, declared_columns
 from marketlens.sources.store import TableStore
 
 
@@ -35,9 +35,13 @@ class ConstraintViolation(RuntimeError):
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select a table's declared columns, cast to their declared types, in declared order."""
+    """Select a table's declared columns, cast to their declared types, in declared order.
+
+    A column that ``df`` lacks takes its declared default, or is NULL where it may be. Raises
+    ``ValueError`` if a key or another required column is missing.
+    """
     spec = SPECS_BY_NAME[table]
-    return df.select([F.col(n).cast(t).alias(n) for n, t in spec.columns])
+    return declared_columns(df, spec.columns, [*spec.key, *spec.not_null], spec.defaults, table)
 
 
 def with_load_status(fact: DataFrame, start: str, end: str) -> DataFrame:

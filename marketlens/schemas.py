@@ -54,6 +54,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Columns that a source always has, and values for those that some of its exports lack; any other
+#: column that an export lacks is NULL.
+RAW_KEYS = {
+    "business": ["business_id"], "checkin": ["business_id", "date"], "tip": ["business_id", "user_id", "date"],
+    "reviewer": ["user_id"], "elite": ["user_id", "year"],
+    "review": ["review_id", "business_id", "user_id", "date"], "friend": ["user_id", "friend_id"],
+}
+RAW_DEFAULTS = {"review": {"useful": 0, "funny": 0, "cool": 0}}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Declared shape of one warehouse table."""
@@ -66,6 +76,8 @@ class TableSpec:
     # column -> (owning table, owning column)
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
     lengths: dict[str, int] = field(default_factory=dict)
+    # values of columns that a table to be loaded lacks
+    defaults: dict[str, int] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -118,7 +130,7 @@ DIM_USER = TableSpec(
     [("user_id", "string"), ("name", "string"), ("joined_on", "date"),
      ("review_count", "bigint"), ("fans", "bigint"), ("avg_stars", "decimal(3,2)"),
      ("is_elite", "int"), ("elite_years", "bigint")],
-    key=["user_id"], lengths={"user_id": 22, "name": 255},
+    key=["user_id"], lengths={"user_id": 22, "name": 255}, defaults={"elite_years": 0},
 )
 FACT_REVIEW = TableSpec(
     "fact_review",
@@ -129,13 +141,14 @@ FACT_REVIEW = TableSpec(
     foreign_keys={"business_id": ("dim_business", "business_id"),
                   "user_id": ("dim_user", "user_id"), "date_id": ("dim_date", "date_id")},
     lengths={"review_id": 22, "business_id": 22, "user_id": 22},
+    defaults={"useful": 0, "funny": 0, "cool": 0},
 )
 FACT_CHECKIN = TableSpec(
     "fact_checkin", [("business_id", "string"), ("date_id", "int"), ("checkins", "bigint")],
     key=["business_id", "date_id"],
     foreign_keys={"business_id": ("dim_business", "business_id"),
                   "date_id": ("dim_date", "date_id")},
-    lengths={"business_id": 22},
+    lengths={"business_id": 22}, defaults={"checkins": 0},
 )
 FACT_TIP = TableSpec(
     "fact_tip",
@@ -144,7 +157,7 @@ FACT_TIP = TableSpec(
     key=[], not_null=["business_id", "user_id", "date_id"],
     foreign_keys={"business_id": ("dim_business", "business_id"),
                   "user_id": ("dim_user", "user_id"), "date_id": ("dim_date", "date_id")},
-    lengths={"business_id": 22, "user_id": 22},
+    lengths={"business_id": 22, "user_id": 22}, defaults={"compliments": 0},
 )
 
 # Load order: every table comes after the tables its foreign keys point to.

@@ -8,10 +8,14 @@ builders never depend on schema inference.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from marketlens.schemas import RAW_SCHEMAS
+from marketlens.schemas import RAW_DEFAULTS, RAW_KEYS, RAW_SCHEMAS
 
 SOURCE_NAMES = ["business", "checkin", "tip", "reviewer", "elite", "review", "friend"]
 
@@ -55,6 +59,50 @@ def read_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True)
     return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_json_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """JSON lines with the declared schema, and ``unreadable``: the line itself if it is no record.
+
+    Only a line that holds exactly one complete JSON object is a record. A value of another type than
+    declared is NULL and leaves its record readable. Blank lines are no records at all.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    # In brackets, a line is an array of one object or cannot be parsed.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ArrayType(RAW_SCHEMAS[name]))
+    record = F.when(F.size("parsed") == 1, F.col("parsed")[0])
+    return (lines.select("value", parsed.alias("parsed")).select("value", record.alias("record"))
+            .select("record.*", F.when(F.col("record").isNull(), F.col("value")).alias("unreadable")))
+
+
+def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """CSV with a header and the declared columns in order, and ``unreadable``: the text of a record
+    with more or fewer fields. Quoted fields may span lines, and a doubled quote escapes a quote."""
+    schema = RAW_SCHEMAS[name]
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("emptyValue", "").option("nullValue", "\u0000").option("columnNameOfCorruptRecord", "unreadable")
+           .schema(", ".join(f"`{f.name}` string" for f in schema.fields) + ", unreadable string").csv(path))
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields] + ["unreadable"])
+
+
+def declared_columns(df: DataFrame, columns: list[tuple[str, str]], required: list[str], defaults: dict,
+                     name: str) -> DataFrame:
+    """``df`` with exactly the given (column, type) pairs; columns it lacks take their default or NULL."""
+    missing = sorted(set(required) - set(df.columns))
+    if missing:
+        raise ValueError(f"{name} lacks the required columns {', '.join(missing)}")
+    return df.select([(F.col(f"`{n}`") if n in df.columns else F.lit(defaults.get(n))).cast(t).alias(n) for n, t in columns])
+
+
+def append_exports(exports: Iterable[DataFrame], name: str) -> DataFrame:
+    """Exports of one source, of any version, as one table with the declared columns.
+
+    A column that an export lacks takes its declared default in every row; NULLs of columns that it
+    has stay NULL. Neither the order of the columns nor that of the exports matters.
+    """
+    columns = [(f.name, f.dataType) for f in RAW_SCHEMAS[name].fields]
+    return reduce(DataFrame.unionByName, [
+        declared_columns(df, columns, RAW_KEYS[name], RAW_DEFAULTS.get(name, {}), name) for df in exports])
+
+
 def read_jdbc(
     spark: SparkSession, url: str, table: str, name: str, properties: dict[str, str] | None = None,
     partition_column: str | None = None, lower_bound: int | None = None,
