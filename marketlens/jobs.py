@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    activity, approx, constraints, demand, load, models, profiling, quality, reports, social,
-    taxonomy, textdup,
+    activity, approx, constraints, demand, load, models, profiling, quality, reports, similar,
+    social, taxonomy, textdup,
 )
 from marketlens.plans import warehouse as wh
 from marketlens.session import shared_dir
@@ -205,6 +205,11 @@ def quarantine_bad_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quarantine_bad_tips(_raw(spark, source_dir).tip, b.dim_business, b.dim_user)
 
 
+def quarantine_incomplete_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load.load_complete_listings(spark, _raw(spark, source_dir).business,
+                                       load.default_store(spark, source_dir, "complete_listings"))
+
+
 def orphan_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_fact_report(_raw(spark, source_dir))
 
@@ -450,3 +455,7 @@ def cuisine_demand_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rating_words_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.rating_words_by_cuisine(_loaded(spark, source_dir), _raw(spark, source_dir).review)
+
+
+def similar_businesses_minhash(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similar.similar_businesses(_loaded(spark, source_dir).fact_review)

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import reports
 from marketlens.plans.constraints import check_constraints
-from marketlens.plans.quality import quarantine_bad_reviews, quarantine_bad_tips
+from marketlens.plans.quality import (
+    ADDRESS_COLUMNS, incomplete_listing_reason, quarantine_bad_reviews, quarantine_bad_tips,
+)
 from marketlens.plans.warehouse import (
     CALENDAR_END, CALENDAR_START, Warehouse, build_bridge_business_category, build_dim_business,
     build_dim_category, build_dim_date, build_dim_location, build_dim_user, build_fact_checkin,
@@ -111,6 +113,25 @@ def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
                                  "table_name string, row_count bigint")
 
 
+def load_complete_listings(spark: SparkSession, business: DataFrame, store_root: str) -> DataFrame:
+    """Build the business table from listings with a complete address alone; return the others.
+
+    The raw listings are read once: one write deals them into accepted rows and rejected ones, which
+    keep their reason as the table rejected_business. dim_business is then built from the accepted rows.
+    """
+    store = TableStore(spark, store_root)
+    judged = business.withColumn("reason", incomplete_listing_reason(business))
+    judged = judged.withColumn("accepted", F.col("reason").isNull())
+    total = store.write("judged_business", judged, partition_by=["accepted"], counts={"accepted": F.count_if("accepted")})
+    accepted, path = store.counts["accepted"], store.path("judged_business")
+    store.register("accepted_business", f"{path}/accepted=true", accepted)
+    store.register("rejected_business", f"{path}/accepted=false", total - accepted)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in judged.schema.fields if f.name != "accepted")
+    store.write("dim_business", conform(build_dim_business(store.read_staged("accepted_business", ddl)), "dim_business"))
+    store.publish()
+    return store.read("rejected_business", ddl).select("business_id", "name", *ADDRESS_COLUMNS, "reason")
+
+
 def read_warehouse(spark: SparkSession, store_root: str) -> Warehouse:
     """The currently published warehouse tables."""
     store = TableStore(spark, store_root)

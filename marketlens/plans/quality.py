@@ -59,6 +59,19 @@ def quarantine_bad_tips(tip: DataFrame, dim_business: DataFrame, dim_user: DataF
     return df.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+ADDRESS_COLUMNS = ["address", "city", "state", "postal_code"]
+
+
+def incomplete_listing_reason(business: DataFrame) -> Column:
+    """Why a load that needs complete addresses rejects a raw listing, or NULL if it does not.
+
+    Text that is white space alone counts as filled, and coordinates may be missing.
+    """
+    empty = lambda name: F.coalesce(business[name] == "", F.lit(True))
+    return (F.when(business["business_id"].isNull(), "null_business_id").when(empty("name"), "missing_name")
+            .when(reduce(Column.__or__, map(empty, ADDRESS_COLUMNS)), "incomplete_address"))
+
+
 # Reference columns of the raw facts and the source whose ids they name.
 REFERENCES = [
     ("review", "business_id", "business"), ("review", "user_id", "reviewer"),
@@ -287,3 +300,12 @@ SELECT state, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key,
        list_sort(list_distinct(list(city))) AS spellings, CAST(count(*) AS BIGINT) AS businesses
 FROM business WHERE city IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT city) > 1
 """
+
+QUARANTINE_INCOMPLETE_LISTINGS_SQL = """
+SELECT * FROM (
+  SELECT business_id, name, address, city, state, postal_code,
+         CASE WHEN business_id IS NULL THEN 'null_business_id' WHEN coalesce(name, '') = '' THEN 'missing_name'
+              WHEN coalesce(address, '') = '' OR coalesce(city, '') = '' OR coalesce(state, '') = ''
+                OR coalesce(postal_code, '') = '' THEN 'incomplete_address' END AS reason
+  FROM business) WHERE reason IS NOT NULL
+"""

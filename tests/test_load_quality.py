@@ -103,3 +103,15 @@ def test_refresh_dashboard_writes_every_report(spark, odd, scratch):
         assert counts[name] == build(wh).count(), name
     assert spark.table("reviewer_profiles").count() == counts["reviewer_profiles"]
     assert spark.table("monthly_seasonality").count() == 12
+
+
+def test_listings_without_complete_address_are_kept_out(spark, odd, scratch):
+    from marketlens.sources.store import TableStore
+    raw = RawSources.read(spark, odd).business
+    root = os.path.join(scratch, "complete")
+    rejected = load.load_complete_listings(spark, raw, root)
+    assert_same(rejected, quality.QUARANTINE_INCOMPLETE_LISTINGS_SQL, odd)
+    complete = raw.where("business_id IS NOT NULL AND name != '' AND address != '' AND city != '' AND state != '' AND postal_code != ''")
+    table = TableStore(spark, root).read("dim_business")
+    rows = lambda df: sorted(map(repr, df.select(table.columns).collect()))
+    assert rows(table) == rows(load.build_dim_business(complete)) != []
