@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -86,6 +87,37 @@ def with_row_numbers(df: DataFrame, key: str, column: str, name: str = "__id") -
     return others.unionByName(some.select(others.columns))
 
 
+#: Words that a task remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
+
+
+class WordTable(dict):
+    """What ``compute`` gives for words, remembered for one task.
+
+    Workers live on after a task, so what they keep beyond it would add up over a job's steps."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, word):
+        value = self[word] = self.compute(word)
+        return value
+
+    def all(self, words: list) -> Iterator:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return map(self.__getitem__, words)
+
+
+def give_back_memory() -> None:
+    """Return what a finished task has freed to the system, since the worker stays for later steps."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def with_results(df: DataFrame, column: str, fields: str,
                  start: Callable[[], Callable[[list[str]], list]], slice_rows: int = SLICE_ROWS,
                  using: str | None = None) -> DataFrame:
@@ -115,6 +147,8 @@ def with_results(df: DataFrame, column: str, fields: str,
                             compute(texts, part.column(n_kept + 1).to_pylist()) if using else compute(texts))]
                 columns = [part.column(i).cast(target.field(i).type) for i in range(n_kept)]
                 yield pa.RecordBatch.from_arrays(columns + made, schema=target)
+        del compute
+        give_back_memory()
 
     return source.mapInArrow(run, schema)
 

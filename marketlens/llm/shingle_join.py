@@ -17,25 +17,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import release_shuffles, split_by_partner
+from marketlens.llm.rows import WordTable, release_shuffles, split_by_partner
 from marketlens.operators.graph import connected_components, undirected_adjacency
 from marketlens.session import ensure_checkpoint_dir
 
-REMEMBERED_WORDS = 200_000
 #: Slots in which shingles are counted to find the frequent ones. Any counts give right results;
 #: good ones keep common passages out of the comparisons.
 COUNT_BITS = 20
 #: Documents compared with one other set by one trie.
 BLOCK = 256
-_KNOWN: dict[bytes, int] = {}
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
 
-def shingles(text: str, size: int) -> np.ndarray:
+def word_table() -> WordTable:
+    return WordTable(xxhash.xxh3_64_intdigest)
+
+
+def shingles(text: str, size: int, known: WordTable) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's windows of ``size`` words, A-Z lower-cased.
 
     A text with fewer words is one shingle; without words it has none.
@@ -43,13 +46,7 @@ def shingles(text: str, size: int) -> np.ndarray:
     words = text.encode("utf-8", "replace").lower().split()  # ASCII letters and white space only
     if not words:
         return np.empty(0, np.uint64)
-    new = set(words).difference(_KNOWN)
-    if len(_KNOWN) + len(new) > REMEMBERED_WORDS:
-        _KNOWN.clear()
-        new = set(words)
-    for word in new:
-        _KNOWN[word] = xxhash.xxh3_64_intdigest(word)
-    hashes = np.fromiter(map(_KNOWN.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(known.all(words), np.uint64, len(words))
     size = min(size, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
@@ -69,10 +66,10 @@ def frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
     ``docs`` has the columns id and text. Each task reports only slots far above its average.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts, known = np.zeros(1 << COUNT_BITS, np.int64), word_table()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts[_slot(shingles(text or "", size))] += 1  # once per text and slot
+                counts[_slot(shingles(text or "", size, known))] += 1  # once per text and slot
         slots = np.flatnonzero(counts > 4 * counts.mean() + 8)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
@@ -91,10 +88,11 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, frequent) -> DataFram
     """(id, n, digest, first): size and digest of each set, and the shingles of which it must
     share one with any set that is at least ``percent`` similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_table()
         for batch in batches:
             n, digests, first = [], [], []
             for text in batch.column(1).to_pylist():
-                hashes = shingles(text or "", size)
+                hashes = shingles(text or "", size, known)
                 n.append(len(hashes))
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                 short = len(hashes) - (percent * len(hashes) + 99) // 100 + 1 if len(hashes) else 0
@@ -163,22 +161,25 @@ def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent)
     """The distinct ``pairs`` (a, b) whose sets are at least ``percent`` similar."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=6)
         for batch in batches:
-            sets = [ordered(shingles(t or "", size), frequent.value).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            packed = [packer.compress((t or "").encode()) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
-    sets = split_by_partner(docs.select("id", "text"), ids)[0].mapInArrow(compute, "id long, shingles binary")
+    # Compressed texts take a fraction of the room of their shingles, which are hashes.
+    texts = split_by_partner(docs.select("id", "text"), ids)[0].mapInArrow(compress, "id long, packed binary")
     # One document meets its partners in blocks, so that a popular one is no hot key.
     blocks = pairs.groupBy("a").agg(F.floor(F.count("b") / BLOCK).cast("int").alias("last"))
     members = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), F.col("last") + 1).cast("int").alias("block"),
                                              F.col("b").alias("id"))
     heads = blocks.select("a", F.explode(F.sequence(F.lit(0), "last")).alias("block"), F.col("a").alias("id"))
-    rows = members.unionByName(heads).join(sets, "id").repartition("a", "block").sortWithinPartitions(
+    rows = members.unionByName(heads).join(texts, "id").repartition("a", "block").sortWithinPartitions(
         "a", "block", F.col("id") != F.col("a"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, query, waiting = None, np.empty(0), []
+        key, query, waiting = None, [], []
+        known, unpacker = word_table(), zstandard.ZstdDecompressor()
 
         def flush() -> pa.RecordBatch:
             n = len(query)
@@ -189,8 +190,9 @@ def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent)
             return pa.RecordBatch.from_arrays([pa.array([key[0]] * len(hits) if key else [], pa.int64()),
                                                pa.array(hits, pa.int64())], ["a", "b"])
         for batch in batches:
-            for i, a, block, packed in zip(*(batch.column(c).to_pylist() for c in ("id", "a", "block", "shingles"))):
-                hashes = np.frombuffer(packed, np.uint64).tolist()
+            for i, a, block, packed in zip(*(batch.column(c).to_pylist() for c in ("id", "a", "block", "packed"))):
+                text = unpacker.decompress(packed).decode()
+                hashes = ordered(shingles(text, size, known), frequent.value).tolist()
                 if (a, block) != key or len(waiting) == BLOCK:
                     yield flush()
                 if (a, block) != key:

@@ -8,6 +8,7 @@ list of at most ``1 << BITS`` weights that every task can hold.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import with_results
+from marketlens.llm.rows import SLICE_ROWS, WordTable, give_back_memory, with_results
 
 BITS = 20
 #: Letters that tell a word's family, loosely and closely: inflected forms share them.
 STEM_LETTERS = (4, 6)
-REMEMBERED_WORDS = 200_000
 #: The model is fitted on at most so many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 BIAS = 0
-_KNOWN: dict[str, bytes] = {}
 
 
 def _hashes(word: str) -> bytes:
@@ -40,16 +39,10 @@ def _again(stems: np.ndarray) -> np.ndarray:
     return stems[1:][stems[1:] == stems[:-1]] * np.uint32(0x9E3779B1)
 
 
-def features(text: str) -> np.ndarray:
+def features(text: str, known: WordTable) -> np.ndarray:
     """The distinct feature numbers of a text; the bias alone for a text without words."""
     words = text.lower().split()
-    new = set(words).difference(_KNOWN)
-    if len(_KNOWN) + len(new) > REMEMBERED_WORDS:
-        _KNOWN.clear()
-        new = set(words)
-    for word in new:
-        _KNOWN[word] = _hashes(word)
-    word, *stems = np.frombuffer(b"".join(map(_KNOWN.__getitem__, words)), "<u4").reshape(-1, 1 + len(STEM_LETTERS)).T
+    word, *stems = np.frombuffer(b"".join(known.all(words)), "<u4").reshape(-1, 1 + len(STEM_LETTERS)).T
     pairs = word[:-1] * np.uint32(0x9E3779B1) + word[1:] * np.uint32(0x85EBCA77)
     skips = word[:-2] * np.uint32(0xC2B2AE3D) + word[2:] * np.uint32(0x27D4EB2F)
     found = np.zeros(1 << BITS, bool) if len(words) > 50_000 else None
@@ -98,15 +91,23 @@ def fit(labelled: DataFrame, column: str = "text", label: str = "toxic", key: st
               .orderBy("o", "t").limit(max_rows).repartition(1).sortWithinPartitions("o", "t"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(features(t or "").astype(np.int32), y) for b in batches
-                for t, y in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
-        model = Ftrl()
+        known, labels, found, ends = WordTable(_hashes), [], array("i"), [0]  # one growing buffer for all rows
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                labels += part.column(2).to_pylist()
+                for text in part.column(1).to_pylist():
+                    found.frombytes(features(text or "", known).astype(np.int32).tobytes())
+                    ends.append(len(found))
+        model, rows = Ftrl(), np.frombuffer(found, np.int32)
         for _ in range(passes):
-            for at, y in rows:
-                model.learn(at, y)
+            for a, b, y in zip(ends, ends[1:], labels):
+                model.learn(rows[a:b], y)
         w = model.weights()
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], ["feature", "weight"])
+        del known, found, rows
+        give_back_memory()
 
     return dict(map(tuple, chosen.mapInArrow(run, "feature long, weight double").collect()))
 
@@ -122,7 +123,8 @@ def score(docs: DataFrame, weights: dict[int, float], column: str = "text") -> D
     def start():
         table = np.zeros(1 << BITS)
         table[shared.value[0]] = shared.value[1]
-        return lambda texts: [[probability(table[features(t)].sum()) for t in texts]]
+        known = WordTable(_hashes)
+        return lambda texts: [[probability(table[features(t, known)].sum()) for t in texts]]
 
     return with_results(docs, column, "score double", start)
 
