@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +30,23 @@ STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 NUMBERING_GROUPS = 32
 
 
-@functools.lru_cache(maxsize=2)
-def load_byte_encoding(path: str) -> tuple[tiktoken.Encoding, set[str]]:
+#: White space too long for the splitting pattern, whose search for its end takes memory per character.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}+")
+
+
+def around_long_spaces(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts, and whether a part is one very long white space. Parts end where stretches
+    do: the last character of white space goes with what follows."""
+    at = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        yield from ((text[at:space.start()], False), (text[space.start():end], True))
+        at = end
+    yield text[at:], False
+
+
+@functools.lru_cache(maxsize=4)
+def load_byte_encoding(path: str, stretches: str = STRETCHES) -> tuple[tiktoken.Encoding, set[str]]:
     """The byte-level BPE of a tokenizers definition, and its special tokens."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -38,7 +54,7 @@ def load_byte_encoding(path: str) -> tuple[tiktoken.Encoding, set[str]]:
     back = {c: b for b, c in enumerate(byte_symbols())}
     ranks = {bytes(back[c] for c in token): i for token, i in spec["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("pieces", pat_str=STRETCHES, mergeable_ranks=ranks,
+    return tiktoken.Encoding("pieces", pat_str=stretches, mergeable_ranks=ranks,
                              special_tokens=special), set(special)
 
 
@@ -63,8 +79,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 owner, rows, packed = [], [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
                     text = text or ""
-                    ids = (encoding.encode(text, allowed_special=special) if "<|" in text
-                           else encoding.encode_ordinary(text))
+                    ids = []
+                    for some, is_space in around_long_spaces(text):
+                        if is_space:
+                            ids += load_byte_encoding(SparkFiles.get(name), r"\s+")[0].encode_ordinary(some)
+                        else:
+                            ids += (encoding.encode(some, allowed_special=special) if "<|" in some
+                                    else encoding.encode_ordinary(some))
                     ids.append(end_id)
                     data = memoryview(np.array(ids, "<u4").tobytes())
                     first = len(ids) % capacity or capacity

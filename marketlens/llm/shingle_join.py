@@ -222,12 +222,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
     release_shuffles(spark)
 
     # First each document with one other of about its size: of the first ones of its groups, the
-    # one with which it shares most.
+    # one with which it shares most. Pairs that share little there are left to the exact test below.
+    def needed(n, m):
+        """Shared first shingles without which sets of these sizes, the smaller first, cannot be linked."""
+        return F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * m / 100) + 1
+
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent)))
-    heads = groups.groupBy("g", band.alias("band")).agg(F.min("id").alias("a"))
-    votes = (groups.withColumn("band", band).join(heads, ["g", "band"]).where("a < id")
-             .groupBy("a", F.col("id").alias("b")).agg(F.sum("w").alias("w")))
-    first = votes.groupBy("b").agg(F.min(F.struct(-F.col("w"), "a")).alias("best")).select("best.a", "b").checkpoint()
+    heads = groups.groupBy("g", band.alias("band")).agg(F.min(F.struct("id", "n")).alias("head"))
+    votes = (groups.withColumn("band", band).join(heads, ["g", "band"]).where("head.id < id")
+             .groupBy("head", F.col("id").alias("b"), "n").agg(F.sum("w").alias("w")))
+    enough = 4 * F.col("w") >= needed(F.least("n", "head.n"), F.greatest("n", "head.n"))
+    first = votes.where(enough).groupBy("b").agg(F.min(F.struct(-F.col("w"), F.col("head.id").alias("a"))).alias("best")).select(
+        "best.a", "b").checkpoint()
     links = linked(docs, first, size, percent, frequent).checkpoint()
     release_shuffles(spark)
     found = connected_components(undirected_adjacency(links))
@@ -244,11 +250,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
     placed = placed.join(most, "id").checkpoint()
     x, y = placed.alias("x"), placed.alias("y")
     n, m = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    needed = F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * m / 100) + 1
     rest = (x.join(y, (F.col("x.g") == F.col("y.g")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.c") != F.col("y.c"))
-                   & (100 * n >= percent * m) & (F.least("x.most", "y.most") >= needed))
+                   & (100 * n >= percent * m) & (F.least("x.most", "y.most") >= needed(n, m)))
             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-            .agg(F.sum("x.w").alias("w"), F.first(needed).alias("needed")).where("w >= needed").select("a", "b")
+            .agg(F.sum("x.w").alias("w"), F.first(needed(n, m)).alias("needed")).where("w >= needed").select("a", "b")
             .join(first, ["a", "b"], "left_anti").checkpoint())
     release_shuffles(spark)
     more = linked(docs, rest, size, percent, frequent).checkpoint()
