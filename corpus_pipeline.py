@@ -15,37 +15,42 @@ from marketlens.llm.rows import read_table, split_by_partner, with_row_numbers
 from marketlens.session import run_folder
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, column: str) -> DataFrame:
-    """``changed`` with the columns of ``docs`` and ``column`` as the text."""
-    text = changed.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")})
-    return text.select(docs.columns)
+def _bare(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one, so that no column of a stage clashes with theirs."""
+    return docs.select("doc_id", "text", F.struct([c for c in docs.columns if c != "text"]).alias("__columns"))
+
+
+def _whole(bare: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` again, with the column ``text`` of ``bare`` as the text."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")} if text != "text" else {"text": F.col("text")}
+    return bare.select([new[c].alias(c) if c in new else F.col("__columns")[c].alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text the classifier does not hold to be toxic."""
     labels = read_table(spark, sf_dir, "labels")
     weights = toxicity.fit(toxicity.training_rows(docs, labels))
-    return toxicity.score(docs, weights).where("score < 0.5").select(docs.columns)
+    return _whole(toxicity.score(_bare(docs), weights).where("score < 0.5"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id. Rows that repeat
     an id or have none are documents like all others."""
-    docs = with_row_numbers(docs, "doc_id", "text", "row_id")
-    groups = shingle_join.similar_groups(docs, "row_id")
+    rows = with_row_numbers(_bare(docs), "doc_id", "text", "row_id")
+    groups = shingle_join.similar_groups(rows, "row_id")
     copies = groups.where("component_id != row_id").select(F.col("row_id").alias("id")).checkpoint()
-    touched, others = split_by_partner(docs, copies, "row_id")
-    return others.unionByName(touched.join(copies, F.col("row_id") == F.col("id"), "left_anti")).drop("row_id")
+    touched, others = split_by_partner(rows, copies, "row_id")
+    return _whole(others.unionByName(touched.join(copies, F.col("row_id") == F.col("id"), "left_anti")), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has; a text may become empty."""
-    return _with_text(docs, repeats.remove_repeats(docs, as_text=True), "kept")
+    return _whole(repeats.remove_repeats(_bare(docs), as_text=True), docs, "kept")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind in brackets."""
-    return _with_text(docs, personal.find(docs, personal.fit(docs), masked=True), "masked_text")
+    return _whole(personal.find(_bare(docs), personal.fit(docs), masked=True), docs, "masked_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
