@@ -235,7 +235,8 @@ def _rules(source: str) -> list[tuple[str, str, Column]]:
 def validate_raw_sources(raw: RawSources) -> DataFrame:
     """Per source, column and issue, how many raw rows fail; one scan per source.
 
-    Repeated rows are counted too, as (source, '*', 'repeated_row') from a grouped count.
+    Repeated rows are counted too, as (source, '*', 'repeated_row'): rows equal in every column, nested ones
+    included. They are grouped by a 128-bit digest, so no texts are shuffled.
     """
     parts = []
     for source in ["business", "checkin", "tip", "reviewer", "elite", "review", "friend"]:
@@ -251,8 +252,8 @@ def validate_raw_sources(raw: RawSources) -> DataFrame:
                                    stack.alias("x")).select(
             "source", "x.column_name", "x.issue", F.col("x.rows").cast("bigint").alias("rows"),
             F.col("total").cast("bigint").alias("source_rows")))
-        cols = [c for c in df.columns if c not in ("attributes", "hours")]
-        repeats = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        repeats = (df.select(F.unhex(F.md5(whole)).alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("n"))
                    .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows")))
         parts.append(repeats.select(F.lit(source).alias("source"), F.lit("*").alias("column_name"),
                                     F.lit("repeated_row").alias("issue"),

@@ -115,3 +115,20 @@ def test_listings_without_complete_address_are_kept_out(spark, odd, scratch):
     table = TableStore(spark, root).read("dim_business")
     rows = lambda df: sorted(map(repr, df.select(table.columns).collect()))
     assert rows(table) == rows(load.build_dim_business(complete)) != []
+
+
+def test_repeated_rows_are_equal_in_nested_columns_too(spark, odd):
+    raw = RawSources.read(spark, odd)
+    first = raw.business.where("attributes IS NOT NULL").limit(1)
+    other = first.withColumn("attributes", F.col("attributes").withField("WiFi", F.lit("'paid elsewhere'")))
+    tables = {n: raw.table(n) for n in ["checkin", "tip", "reviewer", "elite", "review", "friend"]}
+
+    def repeated(business):
+        rows = quality.validate_raw_sources(RawSources({**tables, "business": business})).where("issue = 'repeated_row'")
+        return {r.source: r.rows for r in rows.collect()}
+
+    got = repeated(first.unionByName(other))
+    assert got["business"] == 0 and repeated(first.unionByName(first))["business"] == 1
+    for name in ("checkin", "tip", "review"):
+        rows = [repr(r) for r in raw.table(name).collect()]
+        assert got[name] == len(rows) - len(set(rows))
