@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.rows import WordTable, release_shuffles, split_by_partner
+from marketlens.llm.rows import WordTable, release_shuffles, split_by_partner, with_row_numbers
 from marketlens.operators.graph import connected_components, undirected_adjacency
 from marketlens.session import ensure_checkpoint_dir
 
@@ -210,11 +210,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
 
     Two documents are linked when 100 * intersection >= ``percent`` * union of their sets of
     ``size``-word shingles; component_id is the smallest key reachable by links. NULL, empty and
-    blank texts have no shingles and no links. Keys are distinct whole numbers.
+    blank texts have no shingles and no links. Keys are whole numbers. Rows that share a key or
+    have none are documents like all others; component_id is NULL where no linked one has a key.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(column).alias("text"))
+    docs = with_row_numbers(docs.select(F.col(key).cast("long").alias("key"), F.col(column).alias("text")),
+                            "key", "text", "id")
+    renamed = docs.where("key IS NULL OR id != key").select("id", "key", F.lit(True).alias("renamed")).checkpoint()
     frequent = spark.sparkContext.broadcast(frequent_slots(docs, size))
     sets = shingle_sets(docs, size, percent, frequent).checkpoint()
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id")).checkpoint()
@@ -263,6 +266,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text", s
 
     by_class = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", "n", F.coalesce("component", "id").alias("component_id"))
-    return sets.select("id", "n", "digest").join(by_class, ["digest", "n"], "left").select(
-        F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+    placed = sets.select("id", "n", "digest").join(by_class, ["digest", "n"], "left").select(
+        "id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    if not renamed.isEmpty():  # from numbers of rows back to keys
+        placed = placed.join(renamed, "id", "left").withColumn("id", F.when(F.col("renamed"), F.col("key")).otherwise(F.col("id")))
+        lowest = placed.groupBy("component_id").agg(F.min("id").alias("lowest"))
+        placed = placed.join(lowest, "component_id").withColumn("component_id", F.col("lowest"))
+    return placed.select(F.col("id").alias(key), "n_shingles", "component_id")

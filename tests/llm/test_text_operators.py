@@ -145,6 +145,35 @@ def test_similar_groups_equal_brute_force(docs, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(5, a), (5, b), (7, b + " more"), (9, c), (None, c), (None, "alone here"), (3, a + " more"), (8, None)]
+    got = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == sorted(
+        [(5, 57, 3), (5, 57, 5), (7, 58, 5), (9, 57, 9), (None, 57, 9), (None, 1, None), (3, 58, 3), (8, 0, 8)], key=str)
+
+
+def test_similar_groups_of_texts_from_one_template(spark):
+    """Texts that share most of their words, around the threshold, at 85 %."""
+    rng = random.Random(8)
+    frame = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(120):
+        words = list(frame)
+        for k in rng.sample(range(80), rng.choice((1, 2, 3))):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = shingle_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=4, percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(group)
+
+
 def test_personal_data():
     text = "Write to jo.do@mail.example.com or +1 (389) 555-5010, ip 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111."
     assert [(k, text[a:b]) for a, b, k in personal.base_spans(text)] == [
