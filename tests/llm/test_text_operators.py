@@ -95,11 +95,42 @@ def test_main_text_without_frame(spark):
     "<ul><li class=share>Send</ul><p>Text",
     "<p class=share><button>Send</button> this<script>var t = '<div>'</script></p>Text",
     "<article><p>Text<aside><article>Other</article></aside></article>",
+    "<article><h2 id='share-prices'>Text</h2></article>",
+    "<article><h2 id='comments'>Text</h2></article>",
+    "<article><p class='social-history'>Text</p></article>",
+    "<p>Text</p><div class='comments'><article>Nice</article></div>",
+    "<article>Text</article><article class='related'>Other</article>",
+    "<div class='main-nav'>Home</div><ul id='share-buttons'><li>Send</ul><p data-id='ad'>Text",
 ])
 def test_frame_elements_end_where_content_begins(page):
     assert main_text.page_lines(page)[0] == ["Text"]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_menus_go_where_pages_have_little_else(spark, partitions):
+    menu = "".join(f"<p>Menu {i}</p>" for i in range(30))
+    pages = [(i, f"http://h.x/{i // 2}/{i}", f"{menu}<p>Own {i // 3}</p>") for i in range(12)]  # three copies of each
+    pages += [(20, "http://k.x/", menu), (21, None, menu), (22, "http://l.x/a", "<main>Text</main>"), (22, "http://l.x/a", "<main>Text</main>")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(partitions)
+    whole = "\n\n".join(f"Menu {i}" for i in range(30))
+    assert sorted((r.page_id, r.text) for r in main_text.extract(df).collect()) == [
+        *((i, f"Own {i // 3}") for i in range(12)), (20, whole), (21, whole), (22, "Text"), (22, "Text")]
+    assert main_text.extract(df.limit(0)).count() == 0
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = (rng.choices("abcdef", k=rng.randint(0, 14)) for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        shared = sorted(main_text.shared_lines(a, b))
+        rest = iter(b)
+        assert len(shared) == best[-1][-1] and all(a[i] in rest for i in shared)
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
