@@ -182,23 +182,35 @@ def variants(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
 def fit(docs: DataFrame, column: str = "text", max_rows: int = TRAINING_ROWS,
         max_stretches: int = TRAINING_STRETCHES) -> dict[tuple[str, str], float]:
     """Weights of the field, learned from the fixed formats found in at most ``max_rows``
-    documents; without any there are no weights and the field finds nothing."""
-    sample = docs.select(F.col(column).alias("t")).where("t rlike '[0-9@]'").limit(max_rows).repartition(1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = set()
-        for text in sorted({t for b in batches for t in b.column(0).to_pylist()}):
-            known = base_spans(text)
-            known += [(*m.span(), "secret") for m in _SECRET.finditer(text)]
-            # Numbers as long as a card's that fail its check are examples of no entity.
-            known += [(*m.span(), "none") for m in _CARD.finditer(text) if 13 < m.end() - m.start() < 20
-                      and not any(a <= m.start() < b for a, b, _ in known)]
-            examples.update((t, *s) for t, (s,) in variants(text, known))
-            if len(examples) > max_stretches:
-                break
+    different texts; without any there are no weights and the field finds nothing.
+
+    Texts, and the stretches found in them, are chosen by their hashes, so equal tables give equal
+    weights however their rows are dealt.
+    """
+    hashed = docs.select(F.col(column).alias("t"), F.xxhash64(column).alias("h")).where("t rlike '[0-9@]'")
+    last = hashed.select("h").distinct().orderBy("h").limit(max_rows).agg(F.max("h")).first()[0]
+    if last is None:
+        return {}
+    sample = hashed.where(F.col("h") <= last).groupBy("h").agg(F.min("t").alias("t")).select("t")
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in batch.column(0).to_pylist():
+                known = base_spans(text)
+                known += [(*m.span(), "secret") for m in _SECRET.finditer(text)]
+                # Numbers as long as a card's that fail its check are examples of no entity.
+                known += [(*m.span(), "none") for m in _CARD.finditer(text) if 13 < m.end() - m.start() < 20
+                          and not any(a <= m.start() < b for a, b, _ in known)]
+                found.update((t, *s) for t, (s,) in variants(text, known))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(
+                (pa.string(), pa.int32(), pa.int32(), pa.string()))], ["t", "start", "end", "kind"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = sorted(row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(5))))
         field = SpanField()
         for rate in (0.3, 0.1):
-            for text, start, end, kind in sorted(examples):
+            for _, text, start, end, kind in chosen:
                 for words in stretches(text):
                     inside = [k for k, (a, b) in enumerate(words) if a < end and b > start]
                     gold = {(inside[0], inside[-1] + 1): kind} if inside and kind in KINDS else {}
@@ -208,7 +220,11 @@ def fit(docs: DataFrame, column: str = "text", max_rows: int = TRAINING_ROWS,
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in kept], t) for i, t in enumerate(
             (pa.string(), pa.string(), pa.float64()))], ["kind", "feature", "weight"])
 
-    return {(k, x): w for k, x, w in sample.mapInArrow(run, "kind string, feature string, weight double").collect()}
+    columns = ["t", "start", "end", "kind"]
+    chosen = (sample.mapInArrow(examples, "t string, start int, end int, kind string").distinct()
+              .select(F.xxhash64(*columns).alias("h"), *columns).orderBy("h", *columns).limit(max_stretches))
+    weights = chosen.coalesce(1).mapInArrow(learn, "kind string, feature string, weight double")
+    return {(k, x): w for k, x, w in weights.collect()}
 
 
 def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:

@@ -214,6 +214,22 @@ def test_personal_data():
     assert personal.base_spans("1" * 200_000 + "@" * 1000) == []
 
 
+def test_personal_data_in_looser_formats(spark):
+    """All names and numbers are made up. Weights don't depend on how rows are dealt."""
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    phone = lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"
+    rows = [(i, f"please call +1-{phone()} or write to user{i}@mail{i % 7}.example for {i} more") for i in range(400)]
+    df = spark.createDataFrame(rows + [(400, None), (401, "")], "doc_id long, text string")
+    weights = personal.fit(df.repartition(7), max_rows=150, max_stretches=200)
+    assert weights and weights == personal.fit(df.repartition(2), max_rows=150, max_stretches=200)
+    assert personal.fit(df.where("doc_id >= 400")) == {}
+    planted = [(i, f"please call {phone()} for {i} more") for i in range(50)] + [(99, None)]
+    found = personal.find(spark.createDataFrame(planted, "doc_id long, text string"), weights).collect()
+    assert sum(r.all_spans == "phone:12:24" for r in found) >= 45
+    assert all(r.base_spans == "" for r in found)
+
+
 def test_packing_is_gapless_and_tight(docs, empty):
     pieces = packing.pack(packing.token_pieces(docs, _file("byte_bpe_50k.json"), capacity=256), capacity=256).collect()
     by_sequence: dict = {}
