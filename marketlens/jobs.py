@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
-    activity, approx, constraints, demand, load, models, profiling, quality, reports, similar,
-    social, taxonomy, textdup,
+    activity, approx, constraints, demand, fairness, load, markets, models, profiling, quality,
+    reports, similar, social, taxonomy, textdup,
 )
 from marketlens.plans import warehouse as wh
 from marketlens.session import shared_dir
@@ -459,3 +459,26 @@ def rating_words_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_businesses_minhash(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar.similar_businesses(_loaded(spark, source_dir).fact_review)
+
+
+# ---------------------------------------------------------------- markets
+
+def build_activity_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load.store_result(spark, "activity_cube", markets.activity_cube(_loaded(spark, source_dir)),
+                             load.default_store(spark, source_dir, "activity_cube"))
+
+
+def plan_restaurant_opening(spark: SparkSession, source_dir: str) -> DataFrame:
+    return markets.plan_restaurant_opening(_loaded(spark, source_dir))
+
+
+def rating_by_trait_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return markets.rating_by_trait_combination(_built(spark, source_dir))
+
+
+def restaurant_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return markets.restaurant_survival(_loaded(spark, source_dir))
+
+
+def fair_business_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fairness.fair_business_ratings(_loaded(spark, source_dir).fact_review)

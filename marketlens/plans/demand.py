@@ -147,7 +147,7 @@ def rating_words_by_cuisine(wh: Warehouse, review: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- expected results as SQL
 
-_FAMILIES = WAREHOUSE_TABLES_SQL + f""", families AS (
+FAMILIES_SQL = WAREHOUSE_TABLES_SQL + f""", families AS (
   SELECT DISTINCT business_id, {family_case_sql('category', 'detailed')} AS family
   FROM bridge_business_category WHERE business_id IN (SELECT business_id FROM restaurants)
     AND {family_case_sql('category', 'detailed')} IS NOT NULL)
@@ -168,7 +168,7 @@ SELECT business_id, CAST(strptime(CAST(f AS VARCHAR), '%Y%m%d') AS DATE) AS firs
        reviews_after, avg_after, avg_after - avg_before AS change FROM sides
 """
 
-CUISINE_DEMAND_LEAKAGE_SQL = _FAMILIES + """, visited AS (
+CUISINE_DEMAND_LEAKAGE_SQL = FAMILIES_SQL + """, visited AS (
   SELECT r.user_id, r.business_id, b.city, b.state FROM loaded_review r JOIN restaurants b USING (business_id)),
 homes AS (
   SELECT user_id, city AS home_city, state AS home_state FROM (
@@ -186,7 +186,7 @@ FROM flows f LEFT JOIN locals l ON l.city IS NOT DISTINCT FROM f.city AND l.stat
   AND l.family = f.family
 """
 
-RATING_WORDS_BY_CUISINE_SQL = _FAMILIES + r""", rated AS (
+RATING_WORDS_BY_CUISINE_SQL = FAMILIES_SQL + r""", rated AS (
   SELECT review_id, family, stars FROM loaded_review JOIN families USING (business_id) WHERE stars IS NOT NULL),
 texts AS (SELECT review_id, min(text) AS text FROM review WHERE text IS NOT NULL GROUP BY 1),
 words AS (SELECT review_id, unnest(list_distinct(regexp_extract_all(lower(text), '\p{L}+'))) AS word FROM texts)

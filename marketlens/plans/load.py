@@ -159,3 +159,11 @@ def refresh_dashboard(spark: SparkSession, raw: RawSources, warehouse_root: str,
     for name in DASHBOARD_VIEWS:
         store.read_staged(name).createOrReplaceTempView(name)
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def store_result(spark: SparkSession, name: str, result: DataFrame, store_root: str) -> DataFrame:
+    """Write ``result`` as the table ``name``, in place of the copy that readers saw before, and return it."""
+    store = TableStore(spark, store_root)
+    store.write(name, result)
+    store.publish()
+    return store.read_staged(name)
