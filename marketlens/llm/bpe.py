@@ -48,10 +48,6 @@ class Merges:
         #: Symbols after which a token can no longer change: the longest token's length.
         self.lookahead = max(map(len, map(self._bare, vocab)), default=1)
         self._legal: dict[tuple[str, str], bool] = {}
-        #: The longest token that begins with given three characters.
-        self._reach: dict[str, int] = {}
-        for bare in map(self._bare, vocab):
-            self._reach[bare[:3]] = max(len(bare), self._reach.get(bare[:3], 0))
 
     def _bare(self, token: str) -> str:
         return token.removesuffix(self.word_end) if self.word_end else token
@@ -82,78 +78,55 @@ class Merges:
         return known
 
     def transduce(self, symbols: Iterable[str]) -> Iterator[str]:
-        """The tokens of a stream of symbols, each emitted once no later symbol can change it."""
-        window: list[tuple[str, str]] = []  # per read symbol not yet emitted: symbol, last token
-        lengths: list[int] = []
+        """The tokens of a stream of symbols, each emitted once no later symbol can change it.
+
+        Every symbol is one character; the last one of a word also carries the word's end mark.
+        """
+        vocab, known = self.vocab, self._legal
+        window = ""  # the symbols read and not yet emitted
+        last: list[str] = []  # for each of them, the last token of the text up to it, if one ends there
         before = ""  # the last emitted token
         for symbol in symbols:
-            text = ""
-            window.append((symbol, ""))
-            for size in range(1, min(len(window), self.lookahead) + 1):
-                text = window[-size][0] + text
-                if text in self.vocab:
-                    left = window[-size - 1][1] if size < len(window) else before
-                    if (size == len(window) or left) and self.legal(left, text):
-                        window[-1] = (symbol, text)
-                        lengths.append(size)
-                        break
-            else:
-                lengths.append(0)  # no token ends here
-            if len(window) > 2 * self.lookahead:
-                done = self._agreed(lengths)
-                for token in self._back(window, lengths, done):
+            window += symbol
+            size = len(last)
+            token = ""
+            for start in range(size, max(size - self.lookahead, -1), -1):
+                text = window[start:]
+                if text in vocab:
+                    left = last[start - 1] if start else before
+                    if left or not start:
+                        fits = known.get((left, text))
+                        if fits or fits is None and self.legal(left, text):
+                            token = text
+                            break
+            last.append(token)
+            if size >= 2 * self.lookahead:
+                done = self._agreed(last)
+                for token in self._back(last, done):
                     yield token
                     before = token
-                del window[:done], lengths[:done]
-        yield from self._back(window, lengths, len(window))
+                window = window[done:]
+                del last[:done]
+        yield from self._back(last, len(last))
 
-    def within_window(self, text: str) -> list[str]:
-        """The tokens of a word that fits the lookahead window, one character a symbol.
-
-        The window holds all input there is, so the one sequence of legal pairs is found
-        directly: longest token first, stepping back from ends that lead nowhere.
-        """
-        vocab, known, reach, n = self.vocab, self._legal, self._reach, len(text)
-        tokens: list[str] = []
-        ends = [0]
-        dead: set[int] = set()
-        at, size, left = 0, min(n, reach.get(text[:3], 2)), ""
-        while at < n:
-            while size:
-                token = text[at:at + size] if at + size < n else text[at:] + self.word_end
-                if token in vocab and at + size not in dead:
-                    fits = known.get((left, token))
-                    if fits or fits is None and self.legal(left, token):
-                        break
-                size -= 1
-            if size:
-                tokens.append(token)
-                at += size
-                ends.append(at)
-                left, size = token, min(n - at, reach.get(text[at:at + 3], 2))
-            else:
-                dead.add(ends.pop())
-                tokens.pop()
-                size = at - ends[-1] - 1
-                at, left = ends[-1], tokens[-1] if tokens else ""
-        return tokens
-
-    def _agreed(self, lengths: list[int]) -> int:
+    def _agreed(self, last: list[str]) -> int:
         """The last boundary through which the encodings of all recent prefixes pass."""
-        ends = {i for i in range(len(lengths) - self.lookahead + 1, len(lengths) + 1) if lengths[i - 1]}
+        ends = {i for i in range(len(last) - self.lookahead + 1, len(last) + 1) if last[i - 1]}
         while len(ends) > 1:
-            last = max(ends)
-            ends.remove(last)
-            ends.add(last - lengths[last - 1])
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - len(self._bare(last[end - 1])))
         return ends.pop() if ends else 0
 
-    @staticmethod
-    def _back(window: list[tuple[str, str]], lengths: list[int], end: int) -> list[str]:
+    def _back(self, last: list[str], end: int) -> list[str]:
+        """The tokens up to the boundary ``end``, found from there backwards."""
         tokens = []
         while end > 0:
-            tokens.append(window[end - 1][1])
-            end -= lengths[end - 1] or 1
-        return [t for t in reversed(tokens) if t]
+            token = last[end - 1]
+            if token:
+                tokens.append(token)
+            end -= len(self._bare(token)) or 1
+        return tokens[::-1]
 
 
 class WordEncoder:
@@ -186,10 +159,7 @@ class WordEncoder:
             for piece in [plain] if plain.isalpha() and plain.isascii() and plain else self.split.findall(plain):
                 symbols = piece if piece.isascii() and piece.isprintable() else "".join(
                     map(self.bytes.__getitem__, piece.encode("utf-8", "replace")))
-                if len(symbols) <= self.merges.lookahead:
-                    tokens = self.merges.within_window(symbols)
-                else:
-                    tokens = self.merges.transduce([*symbols[:-1], symbols[-1] + self.merges.word_end])
+                tokens = self.merges.transduce([*symbols[:-1], symbols[-1] + self.merges.word_end])
                 ids += map(self.merges.vocab.__getitem__, tokens)
         return struct.pack(f"<{len(ids)}I", *ids)
 
