@@ -61,14 +61,31 @@ def default_store(spark: SparkSession, source_dir: str, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "marketlens", purpose, digest)
 
 
+def write_fact(store: TableStore, name: str, marked: DataFrame) -> None:
+    """Write a fact marked by ``with_load_status``: one write, of which the loaded rows become the table.
+
+    Rows outside the calendar land in a part of their own, with their reason.
+    """
+    total = store.write(f"{name}_with_status", marked, partition_by=["loaded"], counts={"ok": F.count_if("loaded")})
+    good, base = store.counts["ok"], store.path(f"{name}_with_status")
+    store.register(name, f"{base}/loaded=true", good)
+    store.register(f"set_aside_{name}", f"{base}/loaded=false", total - good)
+
+
 def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
                    start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Build, check and publish the nine tables; return (table_name, row_count)."""
-    store = TableStore(spark, store_root)
-    counts: dict[str, int] = {}
+    store = load_store(TableStore(spark, store_root), raw, start, end)
+    return spark.createDataFrame([(n, store.written[n]["rows"]) for n in Warehouse.TABLES],
+                                 "table_name string, row_count bigint")
+
+
+def load_store(store: TableStore, raw: RawSources, start: str = CALENDAR_START, end: str = CALENDAR_END) -> TableStore:
+    """Build, check and publish the nine tables in ``store``."""
+    spark = store.spark
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        counts[name] = store.write(name, conform(df, name))
+        store.write(name, conform(df, name))
         return store.read_staged(name)
 
     dim_date = write("dim_date", build_dim_date(spark, start, end))
@@ -85,16 +102,7 @@ def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
     }
     loaded = {}
     for name, fact in facts.items():
-        # One write per fact: rows outside the calendar land in the loaded=false partition
-        # with their reason, and the loaded=true partition is the published table.
-        marked = with_load_status(conform(fact, name), start, end)
-        total = store.write(f"{name}_with_status", marked, partition_by=["loaded"],
-                            counts={"ok": F.count_if("loaded")})
-        good = store.counts["ok"]
-        base = store.path(f"{name}_with_status")
-        store.register(name, f"{base}/loaded=true", good)
-        store.register(f"set_aside_{name}", f"{base}/loaded=false", total - good)
-        counts[name] = good
+        write_fact(store, name, with_load_status(conform(fact, name), start, end))
         spec = SPECS_BY_NAME[name]
         loaded[name] = conform(store.read_staged(name, spec.ddl), name)
     store.write("rejected_review", quarantine_bad_reviews(raw.review, dim_business, dim_user,
@@ -109,8 +117,7 @@ def load_warehouse(spark: SparkSession, raw: RawSources, store_root: str,
             "; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}"
                       for r in violations))
     store.publish()
-    return spark.createDataFrame([(n, counts[n]) for n in Warehouse.TABLES],
-                                 "table_name string, row_count bigint")
+    return store
 
 
 def load_complete_listings(spark: SparkSession, business: DataFrame, store_root: str) -> DataFrame:

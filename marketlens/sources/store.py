@@ -29,6 +29,8 @@ class TableStore:
         self.root = root
         self.run_id = run_id or new_run_id()
         self.written: dict[str, dict] = {}
+        #: Folders that this process wrote through this store.
+        self.made: set[str] = set()
 
     def path(self, table: str, run_id: str | None = None) -> str:
         return os.path.join(self.root, table, run_id or self.run_id)
@@ -46,6 +48,7 @@ class TableStore:
         writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self.made.add(self.path(table))
         writer.parquet(self.path(table))
         got = obs.get
         rows = int(got["rows"])
@@ -57,6 +60,15 @@ class TableStore:
         """Publish an existing folder of this run (such as one partition) as ``table``."""
         self.written[table] = {"path": path, "rows": rows}
 
+    def discard_unused(self, older: "TableStore") -> None:
+        """Delete the folders that ``older`` made in this process and that no table of this run uses."""
+        used = tuple(f"{entry['path']}/" for entry in self.written.values())
+        for path in sorted(older.made):
+            if not any(entry.startswith(f"{path}/") for entry in used):
+                jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+                older.made.discard(path)
+
     def read_staged(self, table: str, schema: str | None = None) -> DataFrame:
         """This run's copy of ``table``, readable before the run is published.
 
