@@ -1,8 +1,8 @@
 """Profiling of the nested listing records and flattening of their dictionary attributes.
 
-The schema profile walks each record in a Python worker, because dictionary attributes are
-Python literals that only a literal parser reads faithfully; each task emits counts per
-(path, type), and only those small counts are shuffled and summed in Spark.
+The schema profile counts the declared columns and fields within Spark's generated code. Dictionary
+attributes are Python literals that only a literal parser reads faithfully, so their texts are counted
+first, and each distinct one is parsed once in a Python worker.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.attributes import flatten_dict_columns
 from marketlens.plans.warehouse import kept_business_rows
@@ -41,52 +42,55 @@ def parse_dict_text(text: str):
 
 
 def leaf_paths(value, prefix: str, found: set[tuple[str, str]]) -> None:
-    """Add (path, type name) for every leaf under ``value``; NULLs add nothing."""
-    if isinstance(value, dict):
-        for key, child in value.items():
-            path = f"{prefix}.{key}" if prefix else str(key)
-            if child is None and prefix and not isinstance(value, _Record):
-                found.add((path, "NoneType"))
-            elif child is not None:
-                leaf_paths(child, path, found)
-        return
+    """Add (path, type name) for every leaf under ``value``; an empty dictionary adds nothing."""
     if isinstance(value, str) and value.startswith("{"):
         parsed = parse_dict_text(value)
-        if parsed is not None:
-            leaf_paths(parsed, prefix, found)
-            return
-    found.add((prefix, type(value).__name__))
-
-
-class _Record(dict):
-    """A record or struct column: a NULL field is absent, not a None leaf."""
-
-
-def _as_record(value):
+        value = value if parsed is None else parsed
     if isinstance(value, dict):
-        return _Record({k: _as_record(v) for k, v in value.items()})
-    return value
+        for key, child in value.items():
+            leaf_paths(child, f"{prefix}.{key}", found)
+    else:
+        found.add((prefix, type(value).__name__))
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+def _profile_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, type, occurrences) from the counts of dictionary-like texts."""
     for batch in batches:
+        counts: Counter = Counter()
         for row in batch.to_pylist():
             found: set[tuple[str, str]] = set()
-            leaf_paths(_as_record(row), "", found)
-            counts.update(found)
-    if counts:
-        paths, types = zip(*counts.keys())
+            leaf_paths(row["text"], row["path"], found)
+            counts.update(dict.fromkeys(found, row["occurrences"]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(types, pa.string()),
-             pa.array(list(counts.values()), pa.int64())],
-            names=["path", "type", "occurrences"])
+            [pa.array([path for path, _ in counts], pa.string()), pa.array([name for _, name in counts], pa.string()),
+             pa.array(counts.values(), pa.int64())], names=["path", "type", "occurrences"])
+
+
+#: Names of the value types in the profile.
+TYPE_NAMES = {"string": "str", "tinyint": "int", "smallint": "int", "int": "int", "bigint": "int", "float": "float",
+              "double": "float", "boolean": "bool"}
+
+
+def _leaves(schema: StructType, parent: Column | None = None, prefix: str = "") -> Iterator[Column]:
+    """For each declared leaf (path, type, text), NULL where it has no value; text is set where it may be a dictionary."""
+    for field in schema:
+        value = F.col(f"`{field.name}`") if parent is None else parent[field.name]
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(field.dataType, value, f"{prefix}{field.name}.")
+            continue
+        name = field.dataType.simpleString()
+        text = F.when(value.startswith("{"), value) if name == "string" else F.lit(None).cast("string")
+        yield F.when(value.isNotNull(), F.struct(
+            F.lit(prefix + field.name).alias("path"), F.lit(TYPE_NAMES.get(name, name)).alias("type"), text.alias("text")))
 
 
 def profile_json_schema(business: DataFrame) -> DataFrame:
     """Every leaf path of the raw listing records with its value type and record count."""
-    partial = business.mapInArrow(_profile_batches, PROFILE_SCHEMA)
-    return partial.groupBy("path", "type").agg(
+    leaves = business.select(F.inline(F.array_compact(F.array(*_leaves(business.schema)))))
+    counted = leaves.groupBy("path", "type", "text").agg(F.count(F.lit(1)).alias("occurrences"))
+    plain = counted.where("text IS NULL").drop("text")
+    parsed = counted.where("text IS NOT NULL").select("path", "text", "occurrences").mapInArrow(_profile_texts, PROFILE_SCHEMA)
+    return plain.unionByName(parsed).groupBy("path", "type").agg(
         F.sum("occurrences").cast("bigint").alias("occurrences"))
 
 
