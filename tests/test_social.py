@@ -1,6 +1,7 @@
 import numpy as np
 
 from marketlens import jobs
+from marketlens.operators.graph import dealt_graph, rank_round
 from marketlens.plans import social
 from tests.compare import assert_same, duck
 
@@ -61,3 +62,16 @@ def test_reviewer_pagerank_against_exact_solution(spark, odd):
     assert abs(got["rank"].sum() - 1.0) < 1e-9
     for user, rank in zip(got.user_id, got["rank"]):
         assert abs(rank - exact[idx[user]]) <= 1e-4 * exact[idx[user]]
+
+
+def test_a_rank_round_moves_only_the_received_sums(spark):
+    edges = spark.createDataFrame([(f"u{i}", f"u{i * 7 % 50}") for i in range(1, 50) if i * 6 % 50], "src string, dst string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, graph, links = dealt_graph(edges)
+        values = graph.selectExpr("node", "out", "0.02D AS y")
+        plan = rank_round(graph, links, values, 0.003, 0.85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
