@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marketlens import jobs
-from marketlens.plans.similar import similar_businesses
+from marketlens.plans.similar import candidate_pairs, similar_businesses
 
 
 def _check(spark, fact, rows):
@@ -50,3 +50,15 @@ def test_a_reviewer_of_all_businesses(spark):
     partner = {r.business_id: r.similar_id for r in found if r["rank"] == 1}
     right = sum(int(a[1:]) // 2 == int(b[1:]) // 2 for a, b in partner.items())
     assert right >= 0.95 * 3000
+
+
+def test_small_sets_are_taken_to_large_ones(spark):
+    """Pairs are numbers, and the first of a pair, whose sketch moves, has the smaller set."""
+    sets = spark.createDataFrame(
+        [(i, 100 - i % 50, i, i, i, [7, None, i % 9]) for i in range(200)],
+        "id long, n long, order0 long, order1 long, order2 long, kept array<long>")
+    pairs = candidate_pairs(sets)
+    assert pairs.dtypes == [("a", "bigint"), ("b", "bigint")]
+    found = [(r.a, r.b) for r in pairs.collect()]
+    assert len(found) == len(set(found)) > 200
+    assert all((100 - a % 50, a) < (100 - b % 50, b) for a, b in found)
