@@ -118,6 +118,20 @@ def test_menus_go_where_pages_have_little_else(spark, partitions):
     assert main_text.extract(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_pages_with_articles_are_compared(spark, partitions):
+    """All made up. Each page has an article of its own; a teaser in an article element is on all of them."""
+    teaser = "<nav>Home</nav><article><p>Read our book</p></article>"
+    page = lambda i: f"{teaser}<article><p>Own {i}</p><p>As said before</p></article><p>Motto</p>"
+    pages = [(i, f"http://h.x/{i}", page(i // 2)) for i in range(8)]
+    pages += [(8, "http://k.x/1", page(8)), (9, "http://l.x/1", "<nav>A</nav><main>Copy</main>"),
+              (10, "http://l.x/2", "<nav>B</nav><main>Copy</main>"), (11, "http://l.x/3", "<main>Copy</main><main>More</main>")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(partitions)
+    assert {r.page_id: r.text for r in main_text.extract(df).collect()} == {
+        **{i: f"Own {i // 2}\n\nAs said before" for i in range(8)},
+        8: "Read our book\n\nOwn 8\n\nAs said before", 9: "Copy", 10: "Copy", 11: "Copy\n\nMore"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(300):
